@@ -336,14 +336,21 @@ def settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
                 continue
             s = settings_from_row(row)
             sub = bernoulli(ex, s.fraction, u="u_sample")
+            counts = sub.groupBy("split").count().collect()
             train = sub.where(F.col("split") == "train")
-            model = ML.fit(s, train)
+            try:
+                model = ML.fit(s, train)
+            except ValueError:
+                # A small sample can leave the training rows with one class:
+                # the run keeps its row counts and gets no model metrics.
+                sizes[row.config_id] = (counts, None)
+                continue
             it = None
             if s.model_type == "logistic_regression":
                 it = int(ML.classifier_stage(model).summary.totalIterations)
             sc = ML.score(model, sub.where(F.col("split") == "test"), keep=["label"])
             scored_parts.append(sc.withColumn("config_id", F.lit(row.config_id).cast("bigint")))
-            sizes[row.config_id] = (sub.groupBy("split").count().collect(), it)
+            sizes[row.config_id] = (counts, it)
         metrics = {}
         if scored_parts:
             scored = scored_parts[0]
