@@ -97,22 +97,34 @@ def token_count(c: Column | str) -> Column:
     return F.when(c.isNotNull(), F.size(F.split(c, ",")).cast("int"))
 
 
-def property_reason(c: Column | str, width: int) -> Column:
+def property_reason(c: Column | str, width: int, tokens: Column | None = None) -> Column:
     """First reason the property text cannot give ``width`` features, else NULL.
 
     Reasons, in order: ``no_properties``, ``bad_token``, ``not_finite``,
-    ``too_short``.
+    ``too_short``.  The strict grammar is tried first, so a well-formed row
+    runs one regular expression.  ``tokens`` may pass an already cast token
+    array to avoid casting twice.
     """
     c = _col(c)
-    arr = _cast_tokens(c)
+    arr = _cast_tokens(c) if tokens is None else tokens
     return (
         F.when(c.isNull(), F.lit("no_properties"))
-        .when(~c.rlike(LOOSE_NUMBERS_PATTERN), F.lit("bad_token"))
-        .when(~c.rlike(NUMBERS_PATTERN) | ~_all_finite(arr), F.lit("not_finite"))
-        .when(F.size(arr) < F.lit(width), F.lit("too_short"))
+        .when(
+            c.rlike(NUMBERS_PATTERN),
+            F.when(~_all_finite(arr), F.lit("not_finite")).when(
+                F.size(arr) < F.lit(width), F.lit("too_short")
+            ),
+        )
+        .when(c.rlike(LOOSE_NUMBERS_PATTERN), F.lit("not_finite"))
+        .otherwise(F.lit("bad_token"))
     )
 
 
+def cast_tokens(c: Column | str) -> Column:
+    """Comma-separated tokens cast to doubles (NULL for a token that is not a number)."""
+    return _cast_tokens(_col(c))
+
+
 def parse_post_time(c: Column | str) -> Column:
     """Post time text (``yyyy-MM-dd HH:mm:ss``, ``T`` separator accepted) to timestamp.
 

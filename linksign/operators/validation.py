@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from linksign.functions.text import (
     binarize_sign,
+    cast_tokens,
     parse_post_time,
-    parse_properties,
     parse_sign,
     property_reason,
 )
@@ -36,18 +36,24 @@ def check_links(
     1 for any other integer; ``props`` is every property token as a double
     (NULL when any token is not a finite number); ``reason`` is NULL for a
     usable row, else the first of :data:`REASONS` that applies.
+
+    The text is split and cast once per row.  The derived columns come out of
+    a one-row generator, so a later filter on ``reason`` stays above it and
+    the parse is not repeated inside the filter.
     """
     sign = parse_sign(sign_col)
-    reason = F.when(sign.isNull(), F.lit("bad_sign")).otherwise(
-        property_reason(properties_col, width)
-    )
-    return df.select(
-        "*",
-        sign.alias("sign"),
-        binarize_sign(sign, negative).alias("label"),
-        parse_properties(properties_col).alias("props"),
-        reason.alias("reason"),
+    tokens = cast_tokens(properties_col)
+    base = df.select("*", sign.alias("_sign"), tokens.alias("_tokens"))
+    s, t = F.col("_sign"), F.col("_tokens")
+    preason = property_reason(properties_col, width, t)
+    derived = F.struct(
+        s.alias("sign"),
+        binarize_sign(s, negative).alias("label"),
+        F.when(F.col(properties_col).isNotNull() & (preason.isNull() | (preason == "too_short")), t).alias("props"),
+        F.when(s.isNull(), F.lit("bad_sign")).otherwise(preason).alias("reason"),
     )
+    out = base.select("*", F.inline(F.array(derived)))
+    return out.drop("_sign", "_tokens")
 
 
 def valid_links(df: DataFrame, width: int = WIDTH) -> DataFrame:

@@ -9,7 +9,8 @@ DataFrame aggregation, one job for all models of a sweep.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,7 +32,7 @@ from linksign.operators.sampling import (
     with_draws,
 )
 from linksign.operators.validation import WIDTH, check_links
-from linksign.session import fresh_dir, spread
+from linksign.session import right_size, spread
 from linksign.sources.links import read_link_tables, read_table
 
 DEFAULT = ML.RunSettings()
@@ -39,6 +40,19 @@ ITERATION_CAPS = (1, 10, 100, 1000)
 GRID_REG = (0.0, 0.01, 0.05)
 GRID_L1 = (0.0, 0.8)
 FOLDS = 4
+PARALLEL_FITS = 4
+
+
+def in_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_FITS) -> list:
+    """Run independent fits as concurrent Spark jobs, results in task order.
+
+    Each fit is a distributed job; running a few at once keeps executors busy
+    while the driver steps one optimizer between jobs.
+    """
+    if len(tasks) <= 1 or workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))
 
 
 def link_examples(
@@ -68,7 +82,9 @@ def link_examples(
         F.slice("props", 1, WIDTH).alias("features"),
     )
     ex = ML.vectorize(ex).drop("features")
-    return ex.persist(StorageLevel.MEMORY_AND_DISK) if persist else ex
+    if not persist:
+        return ex
+    return right_size(ex.persist(StorageLevel.MEMORY_AND_DISK))[0]
 
 
 @dataclass
@@ -146,17 +162,19 @@ def _fold_fits(
 ) -> DataFrame:
     """Fit every candidate on every fold's complement; score the fold's rows.
 
-    Returns the held-out scored rows of all fits with ``candidate`` and
-    ``fold`` columns, ready for one grouped evaluation.
+    Fits run concurrently.  Returns the held-out scored rows of all fits with
+    ``candidate`` and ``fold`` columns, ready for one grouped evaluation.
     """
+    jobs = [(f, i, s) for f in folds for i, s in enumerate(candidates)]
+
+    def task(f, s):
+        return lambda: ML.fit(s, data.where(F.col("fold") != f))
+
+    models = in_parallel([task(f, s) for f, _, s in jobs])
     parts = []
-    for f in folds:
-        fit_rows = data.where(F.col("fold") != f)
-        held = data.where(F.col("fold") == f)
-        for i, s in enumerate(candidates):
-            model = ML.fit(s, fit_rows)
-            sc = ML.score(model, held, keep=["label"])
-            parts.append(sc.select(F.lit(i).alias("candidate"), F.lit(f).alias("fold"), "label", "score"))
+    for (f, i, _), model in zip(jobs, models):
+        sc = ML.score(model, data.where(F.col("fold") == f), keep=["label"])
+        parts.append(sc.select(F.lit(i).alias("candidate"), F.lit(f).alias("fold"), "label", "score"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -223,8 +241,10 @@ def iteration_cap_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         ).first()
         r = float(bal.r)
         parts, iters = [], {}
-        for cap in ITERATION_CAPS:
-            model = ML.fit(DEFAULT.with_(max_iter=cap), train)
+        models = in_parallel(
+            [(lambda c=cap: ML.fit(DEFAULT.with_(max_iter=c), train)) for cap in ITERATION_CAPS]
+        )
+        for cap, model in zip(ITERATION_CAPS, models):
             iters[cap] = int(ML.classifier_stage(model).summary.totalIterations)
             sc = ML.score(model, ex, keep=["label", "split"])
             parts.append(sc.withColumn("max_iter", F.lit(cap)))
@@ -331,26 +351,28 @@ def settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = link_examples(spark, tables_dir)
     out, scored_parts, sizes = [], [], {}
     try:
-        for row in rows:
-            if row.status != "ok":
-                continue
+        ok = [row for row in rows if row.status == "ok"]
+
+        def run(row):
             s = settings_from_row(row)
             sub = bernoulli(ex, s.fraction, u="u_sample")
             counts = sub.groupBy("split").count().collect()
-            train = sub.where(F.col("split") == "train")
             try:
-                model = ML.fit(s, train)
+                model = ML.fit(s, sub.where(F.col("split") == "train"))
             except ValueError:
                 # A small sample can leave the training rows with one class:
                 # the run keeps its row counts and gets no model metrics.
-                sizes[row.config_id] = (counts, None)
-                continue
+                return row, counts, None, None
             it = None
             if s.model_type == "logistic_regression":
                 it = int(ML.classifier_stage(model).summary.totalIterations)
             sc = ML.score(model, sub.where(F.col("split") == "test"), keep=["label"])
-            scored_parts.append(sc.withColumn("config_id", F.lit(row.config_id).cast("bigint")))
+            return row, counts, it, sc.withColumn("config_id", F.lit(row.config_id).cast("bigint"))
+
+        for row, counts, it, sc in in_parallel([(lambda r=r: run(r)) for r in ok]):
             sizes[row.config_id] = (counts, it)
+            if sc is not None:
+                scored_parts.append(sc)
         metrics = {}
         if scored_parts:
             scored = scored_parts[0]

@@ -35,3 +35,26 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
+
+
+ROWS_PER_PARTITION = 20_000
+
+
+def right_size(persisted: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
+    """Materialize a persisted DataFrame and merge partitions that are too small.
+
+    Iterative fitting runs one job per step over every partition, so many
+    tiny partitions cost more in scheduling than they save in parallelism.
+    Partitions are merged without a shuffle (``coalesce``) until each holds
+    about ``rows_per_partition`` rows; large inputs are left as they are.
+    Returns the (persisted) result and its row count.
+    """
+    n = persisted.count()
+    have = persisted.rdd.getNumPartitions()
+    want = max(1, min(have, -(-n // rows_per_partition)))
+    if want >= have:
+        return persisted, n
+    merged = persisted.coalesce(want).persist(persisted.storageLevel)
+    merged.count()
+    persisted.unpersist()
+    return merged, n
