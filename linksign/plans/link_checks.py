@@ -21,7 +21,7 @@ from linksign.functions.text import (
     token_count,
 )
 from linksign.operators import features as FE
-from linksign.operators.profile import describe_features, profile_columns
+from linksign.operators.profile import describe_features, features_long, profile_columns
 from linksign.operators.validation import WIDTH, check_links, typed_links
 from linksign.operators.weights import class_weights as weigh
 from linksign.sources.links import BODY_COLUMNS, read_link_tables
@@ -167,25 +167,13 @@ def minmax_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scaled_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feature, title examples scaled below 0 or above 1 with body bounds."""
-    s = F.col("scaled")
-    aggs = []
-    for i in range(WIDTH):
-        aggs += [
-            F.count_if(s[i] < 0).alias(f"b{i}"), F.count_if(s[i] > 1).alias(f"a{i}"),
-            F.min(s[i]).alias(f"lo{i}"), F.max(s[i]).alias(f"hi{i}"),
-        ]
-    wide = _scaled_title(spark, tables_dir).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("feature"), F.col(f"b{i}").alias("n_below"),
-                F.col(f"a{i}").alias("n_above"), F.col(f"lo{i}").alias("min_scaled"),
-                F.col(f"hi{i}").alias("max_scaled"),
-            )
-            for i in range(WIDTH)
-        ]
+    long = features_long(_scaled_title(spark, tables_dir), "scaled", WIDTH)
+    return long.groupBy("feature").agg(
+        F.count_if(F.col("x") < 0).alias("n_below"),
+        F.count_if(F.col("x") > 1).alias("n_above"),
+        F.min("x").alias("min_scaled"),
+        F.max("x").alias("max_scaled"),
     )
-    return wide.select(F.inline(cells))
 
 
 # --- the same results in DuckDB SQL --------------------------------------

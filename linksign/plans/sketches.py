@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from linksign.functions.text import name_key
 from linksign.operators.graph import signed_links
+from linksign.operators.profile import features_long
 from linksign.operators.sampling import SAMPLE_SEED, with_draws
 from linksign.operators.validation import WIDTH, check_links
 from linksign.sources.links import read_link_tables
@@ -37,21 +38,9 @@ def approx_distinct_communities(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_property_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of each feature over valid links."""
     v = check_links(read_link_tables(spark, tables_dir), WIDTH).where(F.col("reason").isNull())
-    p = F.col("props")
-    wide = v.agg(
-        *[F.percentile_approx(p[i], [0.5, 0.9], QUANTILE_ACCURACY).alias(f"q{i}") for i in range(WIDTH)]
-    )
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).alias("feature"),
-                F.col(f"q{i}")[0].alias("p50"),
-                F.col(f"q{i}")[1].alias("p90"),
-            )
-            for i in range(WIDTH)
-        ]
-    )
-    return wide.select(F.inline(cells))
+    long = features_long(v, "props", WIDTH)
+    q = long.groupBy("feature").agg(F.percentile_approx("x", [0.5, 0.9], QUANTILE_ACCURACY).alias("q"))
+    return q.select("feature", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
 def approx_heavy_targets(spark: SparkSession, tables_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
