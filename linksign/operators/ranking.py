@@ -3,20 +3,25 @@
 Exact ROC quantities need, for every distinct score of a group, how many rows
 of each class score strictly lower.  A window partitioned by group alone would
 put a whole group (one run may hold a third of all rows) into one task.
-Instead the distinct ``(group, score)`` counts are range-partitioned by
-``(group, score)`` - Spark samples the range bounds - and the prefix is built
-in two levels: a cumulative sum inside each range, plus the totals of the
-earlier ranges of the same group.  Only one row per range reaches the
-group-level window, so no task holds more than one range of rows.
+Instead distinct ``(group, score)`` counts are cut into score ranges at
+approximate quantiles of the scores (a sketch aggregation whose result has
+one value per range), and the prefix is built in two levels: a cumulative
+sum inside each ``(group, range)``, plus the totals of the group's earlier
+ranges.  Only one row per range reaches the group-level window, so no task
+holds more than one range of one group.  Range numbers are a pure function of
+the score, so every branch of the plan agrees on them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+RANGE_SKETCH_ACCURACY = 10_000
+
 
 def class_counts(
     df: DataFrame,
@@ -35,6 +40,24 @@ def _ranges(spark) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
+def score_ranges(counts: DataFrame, score: str, num_ranges: int) -> DataFrame:
+    """Add ``_range``: the index of the score's range among ``num_ranges`` quantile ranges."""
+    if num_ranges <= 1:
+        return counts.withColumn("_range", F.lit(0))
+    probs = [i / num_ranges for i in range(1, num_ranges)]
+    row = counts.agg(
+        F.percentile_approx(F.col(score).cast("double"), probs, RANGE_SKETCH_ACCURACY).alias("b")
+    ).first()
+    cuts = sorted({float(b) for b in (row.b or []) if b == b})
+    splits = [float("-inf"), *cuts, float("inf")]
+    if len(splits) < 3:
+        return counts.withColumn("_range", F.lit(0))
+    tmp = "_score_for_range"
+    with_score = counts.withColumn(tmp, F.col(score).cast("double"))
+    b = Bucketizer(splits=splits, inputCol=tmp, outputCol="_range", handleInvalid="keep")
+    return b.transform(with_score).drop(tmp).withColumn("_range", F.col("_range").cast("int"))
+
+
 def cumulative_below(
     counts: DataFrame,
     group_cols: Sequence[str],
@@ -48,9 +71,7 @@ def cumulative_below(
     """
     g = list(group_cols)
     n = num_ranges or _ranges(counts.sparkSession)
-    ranged = counts.repartitionByRange(n, *g, score).withColumn(
-        "_range", F.spark_partition_id()
-    )
+    ranged = score_ranges(counts, score, n)
     totals = ranged.groupBy(*g, "_range").agg(
         *[F.sum(c).alias(f"_t_{c}") for c in count_cols]
     )

@@ -66,7 +66,7 @@ def test_crossval_folds(spark):
     n_train = rows[0].fit_rows
     assert sum(rows[f].eval_rows for f in range(1, 5)) == n_train
     assert all(rows[f].fit_rows + rows[f].eval_rows == n_train for f in range(1, 5))
-    assert all(r.auc_score >= 0.78 for r in rows.values())
+    assert all(r.auc_score >= 0.78 for r in rows.values()), rows
 
 
 def test_grid_picks_one(spark):
