@@ -81,6 +81,13 @@ def project_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _features(_valid(spark, tables_dir)).select("post_id", "label", "features")
 
 
+def expand_properties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid links with their first 86 properties as named columns ``p1``..``p86``."""
+    v = _valid(spark, tables_dir)
+    p = F.col("props")
+    return v.select("post_id", "label", *[p[i].alias(f"p{i + 1}") for i in range(WIDTH)])
+
+
 def invalid_link_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every row that fails validation, raw values and the first reason."""
     c = checked(spark, tables_dir).where(F.col("reason").isNotNull())
@@ -235,6 +242,9 @@ PROPERTY_WIDTH_COUNTS_SQL = "WITH " + RAW_LINKS_SQL + """
 SELECT origin, CAST(len(string_split(properties, ',')) AS INTEGER) AS n_tokens, count(*) AS n_rows
 FROM raw GROUP BY ALL"""
 PROJECT_EXAMPLES_SQL = _W + "\nSELECT post_id, label, features FROM valid"
+EXPAND_PROPERTIES_SQL = _W + "\nSELECT post_id, label, " + ", ".join(
+    f"props[{i + 1}] AS p{i + 1}" for i in range(WIDTH)
+) + " FROM valid"
 INVALID_LINK_ROWS_SQL = _W + """
 SELECT origin, source_community, target_community, post_id, post_time, link_sentiment,
        properties, reason

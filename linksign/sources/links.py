@@ -98,6 +98,7 @@ def read_link_tsv(
     header: Sequence[str] = DUMP_HEADER,
     renames: Mapping[str, str] | None = None,
     origin: str | None = None,
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read tab-separated link files with a header line, every field as text.
 
@@ -105,17 +106,19 @@ def read_link_tsv(
     header against it (``enforceSchema=false``), so a file whose columns are
     renamed or reordered fails instead of being misread by position.  Every
     file in a folder is read whatever its extension; names starting with
-    ``_`` or ``.`` are skipped by Spark.
+    ``_`` or ``.`` are skipped by Spark.  ``null_value`` is the text that
+    stands for NULL (by default an empty field).
     """
     schema = T.StructType([T.StructField(h, T.StringType(), True) for h in header])
-    df = (
+    r = (
         spark.read.option("sep", "\t")
         .option("header", True)
         .option("enforceSchema", False)
         .option("mode", "FAILFAST")
-        .schema(schema)
-        .csv(path if isinstance(path, str) else list(path))
     )
+    if null_value is not None:
+        r = r.option("nullValue", null_value)
+    df = r.schema(schema).csv(path if isinstance(path, str) else list(path))
     if renames is None:
         renames = DUMP_RENAMES
     return conform_links(df, renames, origin)
@@ -124,6 +127,7 @@ def read_link_tsv(
 def read_link_files(
     spark: SparkSession,
     files: Mapping[str, tuple[str, Sequence[str]]],
+    null_value: str | None = None,
 ) -> DataFrame:
     """Read several tab-separated link folders as one table.
 
@@ -132,7 +136,7 @@ def read_link_files(
     """
     out = None
     for origin, (path, header) in files.items():
-        df = read_link_tsv(spark, path, header, origin=origin)
+        df = read_link_tsv(spark, path, header, origin=origin, null_value=null_value)
         out = df if out is None else out.unionByName(df)
     if out is None:
         raise ValueError("no link files given")

@@ -14,6 +14,7 @@ CASES = [
     (L.property_width_counts, L.PROPERTY_WIDTH_COUNTS_SQL),
     (L.project_examples, L.PROJECT_EXAMPLES_SQL),
     (L.invalid_link_rows, L.INVALID_LINK_ROWS_SQL),
+    (L.expand_properties, L.EXPAND_PROPERTIES_SQL),
     (L.ingest_links, L.INGEST_LINKS_SQL),
     (L.dataset_shape, L.DATASET_SHAPE_SQL),
     (L.describe_by_label, L.DESCRIBE_BY_LABEL_SQL),
