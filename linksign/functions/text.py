@@ -31,6 +31,13 @@ _LOOSE_TOKEN = r"\s*(?:" + NUMBER_TOKEN + "|" + NONFINITE_TOKEN + r")\s*"
 NUMBERS_PATTERN = "^" + _TOKEN + "(?:," + _TOKEN + ")*$"
 # Whole property text made of number tokens or spelled non-finite values.
 LOOSE_NUMBERS_PATTERN = "^" + _LOOSE_TOKEN + "(?:," + _LOOSE_TOKEN + ")*$"
+# NUMBERS_PATTERN with possessive quantifiers, for Java's regex engine: the
+# grammar never needs to give characters back, so it accepts the same texts
+# without keeping backtracking state across the 86 repetitions.
+_POSSESSIVE_NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+NUMBERS_PATTERN_JVM = (
+    r"^\s*+" + _POSSESSIVE_NUMBER + r"\s*+(?:,\s*+" + _POSSESSIVE_NUMBER + r"\s*+)*+$"
+)
 
 POST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -88,7 +95,7 @@ def parse_properties(c: Column | str) -> Column:
     """
     c = _col(c)
     arr = _cast_tokens(c)
-    return F.when(c.rlike(NUMBERS_PATTERN) & _all_finite(arr), arr)
+    return F.when(c.rlike(NUMBERS_PATTERN_JVM) & _all_finite(arr), arr)
 
 
 def token_count(c: Column | str) -> Column:
@@ -110,7 +117,7 @@ def property_reason(c: Column | str, width: int, tokens: Column | None = None) -
     return (
         F.when(c.isNull(), F.lit("no_properties"))
         .when(
-            c.rlike(NUMBERS_PATTERN),
+            c.rlike(NUMBERS_PATTERN_JVM),
             F.when(~_all_finite(arr), F.lit("not_finite")).when(
                 F.size(arr) < F.lit(width), F.lit("too_short")
             ),

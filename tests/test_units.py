@@ -188,3 +188,16 @@ def test_name_key_and_sign(spark):
     r = df.select(TX.name_key("n").alias("k"), TX.parse_sign("s").alias("s")).collect()
     assert {x.k for x in r} == {"foo"}
     assert [x.s for x in r] == [1, -1, None]
+
+
+def test_possessive_pattern_accepts_the_same_texts():
+    import itertools
+    import re
+
+    plain = re.compile(TX.NUMBERS_PATTERN.replace("$", r"\Z"))
+    fast = re.compile(TX.NUMBERS_PATTERN_JVM.replace("$", r"\Z"))
+    pieces = ["1", "12", ".", "5", "e", "E", "+", "-", " ", ","]
+    for n in range(1, 6):
+        for combo in itertools.product(pieces, repeat=n):
+            s = "".join(combo)
+            assert bool(plain.match(s)) == bool(fast.match(s)), s
