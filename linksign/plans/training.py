@@ -318,9 +318,13 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def score_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The default model fitted on body-file links, scoring every valid title-file link."""
-    ex = link_examples(spark, tables_dir, persist=False)
-    model = ML.fit(DEFAULT, ex.where(F.col("origin") == "body"))
-    return ML.score(model, ex.where(F.col("origin") == "title"), keep=["post_id", "label"])
+    body = link_examples(spark, tables_dir, origins=["body"])
+    try:
+        model = ML.fit(DEFAULT, body)
+    finally:
+        body.unpersist()
+    title = link_examples(spark, tables_dir, origins=["title"], persist=False)
+    return ML.score(model, title, keep=["post_id", "label"])
 
 
 SWEEP_SCHEMA = (
