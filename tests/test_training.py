@@ -5,7 +5,6 @@ import os
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from linksign.operators import models as ML
 from linksign.operators.ranking import exact_auc
@@ -92,10 +91,10 @@ def test_settings_sweep(spark):
     assert rows[114].status == "invalid_model" and rows[115].status == "invalid_model"
     assert rows[116].status == "invalid_param" and rows[116].auc_score is None
     for r in rows.values():
-        if r.status == "ok" and r.sampled_rows >= 2000:
+        if r.status == "ok":
             assert r.sampled_rows == r.train_rows + r.test_rows
-            if r.iterations is None or r.iterations >= 1:
-                pass
+            if r.model_type == "logistic_regression" and r.iterations is not None:
+                assert 1 <= r.iterations
     ok_big = [r for r in rows.values() if r.status == "ok" and r.sampled_rows >= 2000]
     assert ok_big and all(r.auc_score >= 0.75 for r in ok_big)
 
