@@ -47,7 +47,7 @@ def in_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_F
     """Run independent fits as concurrent Spark jobs, results in task order.
 
     Each fit is a distributed job; running a few at once keeps executors busy
-    while the driver steps one optimizer between jobs.
+    while Spark's driver steps each optimizer between its jobs.
     """
     if len(tasks) <= 1 or workers <= 1:
         return [t() for t in tasks]
