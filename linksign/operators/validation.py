@@ -80,10 +80,31 @@ def typed_links(checked: DataFrame) -> DataFrame:
     )
 
 
-def examples(df: DataFrame, width: int = WIDTH, keep: tuple[str, ...] = ("post_id",)) -> DataFrame:
+def examples(
+    df: DataFrame,
+    width: int = WIDTH,
+    keep: tuple[str, ...] = ("post_id",),
+    on_invalid: str = "drop",
+) -> DataFrame:
     """Training examples from a link table: kept columns, ``label`` and ``features``.
 
-    ``features`` holds the first ``width`` property values, in order.
+    ``features`` holds the first ``width`` property values, in order.  Invalid
+    rows are left out (``on_invalid="drop"``) or stop the job with an error
+    naming the row's post id and reason (``on_invalid="raise"``).
     """
-    v = valid_links(df, width)
+    if on_invalid not in ("drop", "raise"):
+        raise ValueError("on_invalid must be 'drop' or 'raise'")
+    c = check_links(df, width)
+    ok = F.col("reason").isNull()
+    if on_invalid == "raise":
+        bad = F.raise_error(
+            F.concat(
+                F.lit("invalid link row (post_id "),
+                F.coalesce(F.col("post_id"), F.lit("NULL")),
+                F.lit("): "),
+                F.col("reason"),
+            )
+        )
+        ok = F.when(ok, F.lit(True)).otherwise(bad.cast("boolean"))
+    v = c.where(ok)
     return v.select(*keep, "label", F.slice("props", 1, width).alias("features"))

@@ -201,3 +201,16 @@ def test_possessive_pattern_accepts_the_same_texts():
         for combo in itertools.product(pieces, repeat=n):
             s = "".join(combo)
             assert bool(plain.match(s)) == bool(fast.match(s)), s
+
+
+def test_examples_can_fail_on_a_bad_row(spark):
+    from linksign.operators.validation import examples
+
+    # made-up rows for the test: one good, one with a bad sign
+    df = spark.createDataFrame(
+        [("p1", "1", "1,2,3"), ("p2", "x", "1,2,3")],
+        "post_id string, link_sentiment string, properties string",
+    )
+    assert [r.post_id for r in examples(df, 3).collect()] == ["p1"]
+    with pytest.raises(Exception, match="p2"):
+        examples(df, 3, on_invalid="raise").collect()
