@@ -17,6 +17,8 @@ from linksign.functions.text import (
     parse_sign,
 )
 from linksign.operators.graph import degree, reciprocal, signed_links
+from linksign.operators.profile import features_long
+from linksign.operators.validation import WIDTH, check_links
 from linksign.plans.link_checks import RAW_LINKS_SQL, _STRIP, _re
 from linksign.sources.links import BODY_COLUMNS, read_link_tables
 
@@ -107,6 +109,24 @@ def post_link_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.where(F.col("n_rows") >= 2)
 
 
+def feature_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per posting month and feature: valid links, mean and approximate median.
+
+    Shows whether the classifier's inputs drift over time.  Rows whose post
+    time cannot be read fall in the NULL month.  One grouped aggregation over
+    the long (month, feature, value) layout; medians come from mergeable
+    quantile sketches.
+    """
+    v = check_links(read_link_tables(spark, tables_dir), WIDTH).where(F.col("reason").isNull())
+    v = v.withColumn("month", F.trunc(F.to_date(parse_post_time("post_time")), "MM"))
+    long = features_long(v, "props", WIDTH, ["month"])
+    return long.groupBy("month", "feature").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("x").alias("mean"),
+        F.percentile_approx("x", 0.5, 10_000).alias("p50"),
+    )
+
+
 def self_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links from a community to itself, counted per community."""
     raw = read_link_tables(spark, tables_dir)
