@@ -11,6 +11,7 @@ Words are runs of bytes other than the ASCII white space ``\\x20`` and
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -147,7 +148,7 @@ def text_function(compute: Callable[[Block], list], returns: str):
     DDL list such as ``"n long, kept boolean"``.  Marked non-deterministic so
     that Spark evaluates it once, however often its fields are used.
     """
-    names = [field.split()[0] for field in returns.split(",")]
+    names = [field.split()[0] for field in re.split(r",(?![^<]*>)", returns)]
 
     def apply(column: pa.Array) -> pa.Array:
         parts = [compute(block) for block in text_blocks(column)] or [compute(EMPTY)]

@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linksign.llm import bpe, language_id, quality_model, quality_rules
+from linksign.llm import (
+    bpe,
+    hamming_search,
+    language_id,
+    licenses,
+    near_dedup,
+    packing,
+    quality_model,
+    quality_rules,
+    repeated_text,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +65,37 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     digest = bpe.token_digest("text", bpe.default_vocabulary())
     return docs.select("doc_id", digest.alias("v")).select("doc_id", "v.*")
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents packed into sequences of 1024 tokens."""
+    return packing.pack_documents(_table(spark, tables_dir, "documents"), bpe.default_vocabulary())
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by sign bits, of every vector whose id is divisible by 50."""
+    rows = _table(spark, tables_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), hamming_search.sign_code("embedding").alias("code")
+    )
+    return hamming_search.nearest_codes(rows, rows.where(F.col("id") % 50 == 0), 10)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names, with the places of the phrases that name one by themselves."""
+    found = licenses.scan_licenses(_table(spark, tables_dir, "documents"))
+    return found.select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"),
+        F.col("confidence").alias("score"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to, and whether it is the one to keep."""
+    found = near_dedup.near_duplicates(_table(spark, tables_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What every document loses when passages of 200 bytes that occur elsewhere are removed."""
+    return repeated_text.removal_digest(_table(spark, tables_dir, "documents"))
