@@ -9,6 +9,7 @@ from linksign.llm import (
     bpe,
     hamming_search,
     language_id,
+    language_model,
     licenses,
     near_dedup,
     packing,
@@ -99,3 +100,14 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What every document loses when passages of 200 bytes that occur elsewhere are removed."""
     return repeated_text.removal_digest(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, by a model trained on four fifths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = _remainder("doc_id", 5) == 1
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )

@@ -4,12 +4,12 @@ Documents longer than a sequence are cut into full sequences and one shorter
 first piece; everything else stays whole.  Pieces are dealt into cells of
 about ``CELL_TEXTS`` documents by a hash, and each cell is packed by itself:
 pieces go where they fit most tightly, longest first, and then a local search
-empties bins.  It takes the emptiest bin and moves a document out of it,
-exchanges one document for a shorter one, or two for one, whichever moves the
-most tokens into a fuller bin.  Every step increases the sum of squared
-fills, so the search ends.  A cell stops at the smallest number of bins that
-its tokens allow, or after ``PATIENCE`` bins in a row that could not be
-emptied.  Cells waste at most a part of a sequence each.
+empties bins.  It takes the emptiest bin and moves documents out of it, or
+exchanges one or two of them for one or two shorter ones, whichever shifts the
+most tokens.  Every step increases the sum of squared fills, so the search
+ends.  A cell stops at the smallest number of bins that its tokens allow, or
+after ``PATIENCE`` bins in a row that could not be emptied; pairs are tried
+among the first ``PAIRED`` documents of a bin.  Cells waste at most a part of a sequence each.
 
 Null and empty texts are documents with the end token alone.  Repeated rows
 are packed once each.
@@ -31,7 +31,8 @@ from linksign.llm.bpe import codec, encoded_texts
 SEQUENCE = 1024
 END_TOKEN = 2
 CELL_TEXTS = 16_384
-PATIENCE = 32
+PATIENCE = 64
+PAIRED = 24
 
 
 def token_pieces(text: Column | str, vocabulary: str, size: int = SEQUENCE, end: int = END_TOKEN) -> Column:
@@ -77,34 +78,34 @@ def _best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def _drain(source: int, bins: list[list[int]], open_bins: list[int], room: np.ndarray, lengths: np.ndarray) -> None:
-    """Shift tokens out of one bin while some exchange fills another bin further."""
-    others = [k for k in open_bins if k != source and bins[k]]
-    while bins[source] and others:
+def _drain(source: int, bins: list[list[int]], open_bins: list[int], room: np.ndarray, lengths: np.ndarray) -> bool:
+    """Shift tokens out of one bin while that adds to the sum of squared fills; whether anything moved."""
+    others = np.array([k for k in open_bins if k != source and bins[k]], np.int64)
+    moved = False
+    while bins[source] and len(others):
         items = np.array([i for k in others for i in bins[k]])
         owner = np.repeat(others, [len(bins[k]) for k in others])
-        held, spare = lengths[items], room[owner]
-        best = (0, None, None, None)
-        rooms = room[others]
-        for given in [*((i,) for i in bins[source]), *combinations(bins[source][:24], 2)]:
-            need = int(lengths[list(given)].sum())
-            if len(given) == 1 and need > best[0] and (fits := np.flatnonzero(rooms >= need)).size:
-                best = (need, given, None, others[int(fits[np.argmin(rooms[fits])])])
-            gain = need - held
-            gain = np.where((gain > 0) & (gain <= spare), gain, 0)
-            if gain[k := int(np.argmax(gain))] > best[0]:
-                best = (int(gain[k]), given, int(items[k]), int(owner[k]))
-        gain, given, taken, target = best
-        if not gain:
-            return
-        for i in given:
-            bins[source].remove(i)
-            bins[target].append(i)
-        if taken is not None:
-            bins[target].remove(taken)
-            bins[source].append(taken)
-        room[target] -= gain
-        room[source] += gain
+        pairs = [(i, j, k) for k in others for i, j in combinations(bins[k][:PAIRED], 2)] if len(others) <= PAIRED else []
+        two = np.array(pairs, np.int64).reshape(-1, 3)
+        # what a bin could give back: nothing, one document, or two
+        back = np.concatenate((np.zeros(len(others), np.int64), lengths[items], lengths[two[:, 0]] + lengths[two[:, 1]]))
+        target = np.concatenate((others, owner, two[:, 2]))
+        given = [*((i,) for i in bins[source]), *combinations(bins[source][:PAIRED], 2)]
+        need = np.array([lengths[list(g)].sum() for g in given])
+        gain = need[:, None] - back
+        fits = (gain > 0) & (gain <= room[target]) & (gain > room[target] - room[source])
+        best = int(np.argmax(np.where(fits, gain, 0)))
+        g, t = divmod(best, len(target))
+        if not fits[g, t]:
+            return moved
+        n, m, k = len(others), len(items), int(target[t])
+        taken = () if t < n else (int(items[t - n]),) if t < n + m else tuple(map(int, two[t - n - m, :2]))
+        bins[source] = [i for i in bins[source] if i not in given[g]] + list(taken)
+        bins[k] = [i for i in bins[k] if i not in taken] + list(given[g])
+        room[k] -= gain[g, t]
+        room[source] += gain[g, t]
+        moved = True
+    return moved
 
 
 def pack(lengths: np.ndarray, size: int = SEQUENCE) -> list[list[int]]:
@@ -112,19 +113,19 @@ def pack(lengths: np.ndarray, size: int = SEQUENCE) -> list[list[int]]:
     bins = _best_fit(lengths, size)
     least = -(-int(lengths.sum()) // size)
     room = np.array([size - int(lengths[b].sum()) for b in bins], np.int64)
-    used, failed, tried = len(bins), 0, set()
-    while used > least and failed < PATIENCE:
+    used, fruitless, tried = len(bins), 0, set()
+    while used > least and fruitless < PATIENCE:
         open_bins = [k for k in np.flatnonzero(room).tolist() if bins[k]]
         sources = [k for k in open_bins if k not in tried]
         if not sources:
             break
         source = max(sources, key=lambda k: room[k])
+        fruitless += 1
+        if _drain(source, bins, open_bins, room, lengths):
+            tried.clear()  # the other bins have changed
         tried.add(source)
-        _drain(source, bins, open_bins, room, lengths)
-        if bins[source]:
-            failed += 1
-        else:
-            used, failed = used - 1, 0
+        if not bins[source]:
+            used, fruitless = used - 1, 0
     return [b for b in bins if b]
 
 

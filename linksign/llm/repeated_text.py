@@ -155,9 +155,6 @@ def _cut(text: pa.Array, ranges: pa.Array) -> pa.Array:
     )
 
 
-_CUT = "n_bytes long, n_removed long, n_spans long, kept binary"
-
-
 def _digest(text: pa.Array, ranges: pa.Array) -> pa.Array:
     cut = _cut(text, ranges)
     digests = [hashlib.sha256(kept).hexdigest() for kept in cut.field("kept").to_pylist()]
@@ -238,7 +235,18 @@ def removal_digest(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     return found.select(F.col("id").alias("doc_id"), "v.*")
 
 
+def _text_left(text: pa.Array, ranges: pa.Array) -> pa.Array:
+    cut = _cut(text, ranges)
+    kept = [k.decode("utf-8", "ignore") for k in cut.field("kept").to_pylist()]
+    names = ["n_bytes", "n_removed", "n_spans"]
+    return pa.StructArray.from_arrays([*(cut.field(n) for n in names), pa.array(kept, pa.string())], names=[*names, "kept"])
+
+
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document: bytes, removed bytes, removed runs, and ``kept``, the bytes that are left."""
-    found = repeated_ranges(docs, F.arrow_udf(_cut, _CUT).asNondeterministic(), key, text)
+    """Per document: bytes, removed bytes, removed runs, and ``kept``, the text that is left.
+
+    Characters of which a cut leaves only some bytes go as well.
+    """
+    finish = F.arrow_udf(_text_left, "n_bytes long, n_removed long, n_spans long, kept string").asNondeterministic()
+    found = repeated_ranges(docs, finish, key, text)
     return found.select(F.col("id").alias("doc_id"), "v.*")

@@ -4,6 +4,7 @@ A suffix is *rising* when it sorts before the suffix that starts one byte
 later.  Only rising suffixes are compared with each other; the others follow
 from one pass over the buckets of first bytes, because a falling suffix sorts
 by its first byte and then by the suffix after it, which is already placed.
+The end of the text counts as a byte above all others.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ def sorted_suffixes(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndar
     np.add.at(cover, ahead[last] + 1, -1)
     need |= np.cumsum(cover[:-1]) > 0
 
-    raw = text.tobytes()
+    raw = text.tobytes() + b"\xff"
     direct = np.array(sorted(np.flatnonzero(need & up).tolist(), key=lambda p: raw[p : p + depth]), np.int64)
     falling = need & ~up
     by_byte = np.split(direct, np.searchsorted(text[direct], np.arange(1, 256)))
