@@ -29,7 +29,7 @@ from pyspark.sql import Column
 from linksign.llm.blocks import SPACE, Block, text_function
 
 #: Fragments that a task remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 #: How byte-level vocabularies split text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

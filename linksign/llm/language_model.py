@@ -93,7 +93,7 @@ def tokens_of(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _features(words: np.ndarray, groups: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Feature rows of every token: three groups before it, and the word before it."""
     place = np.arange(len(words)) - np.repeat(bounds[:-1], np.diff(bounds))
-    rows = np.empty((4, len(words)), np.int64)
+    rows = np.empty((4, len(words)), np.uint16)  # numbers this short sort fastest
     for k in (1, 2, 3):
         rows[k - 1] = np.where(place >= k, np.roll(groups, k), GROUPS) + (k - 1) * BEFORE
     last = (np.roll(words, 1) >> np.uint64(51)).astype(np.int64)
@@ -102,7 +102,7 @@ def _features(words: np.ndarray, groups: np.ndarray, bounds: np.ndarray) -> np.n
 
 
 def _member_rows(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    return rows[:2] * CLASSES + classes
+    return (rows[:2] * np.uint16(CLASSES) + classes.astype(np.uint16)).astype(np.uint16)
 
 
 def _softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -122,7 +122,7 @@ def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
     for own in rows:
         order = np.argsort(own, kind="stable")
         ranked = own[order]
-        first = np.flatnonzero(np.diff(ranked, prepend=-1))
+        first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
         total, touched = np.add.reduceat(gradient[order], first, axis=0), ranked[first]
         squares[touched] += total * total
         table[touched] -= RATE * total / np.sqrt(squares[touched] + 1e-6)

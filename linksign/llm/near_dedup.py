@@ -12,10 +12,18 @@ signatures agree on a whole band become candidates.  With 32 bands of four
 values a pair at the threshold is missed with a probability of 5 in a million.
 
 Copies with equal sets collapse into one representative first.  Within a band
-value, every document meets the least one, then those in groups still apart
-meet the next 16, the next 256 and so on, until no two documents from
-different groups are left untried.  A large group of copies thus costs about
-one comparison per copy.
+value, every document meets the most popular one, then those in groups still
+apart meet the next 16, the next 256 and so on, until no two documents from
+different groups are left untried.  Popular is what shares bands with the most
+others: in a family of edited copies that is the text they were made from,
+which is closer to each copy than they are to each other.  A large group of
+copies thus costs about one comparison per copy.
+
+Texts that only share a common passage also meet in a band.  A sketch of two
+bits per signature value tells most of them apart before their texts are
+fetched: a pair at the threshold differs in 32 of its 256 bits on average, and
+pairs are dropped from 6.5 standard deviations above that, which loses fewer
+than the bands do by orders of magnitude.
 
 Rows without a key take no part and stay alone; rows with the same key count as
 one document.
@@ -38,6 +46,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 75
 BANDS, PER_BAND = 32, 2  # permutations per band; each gives two values
 WIDEN = 16
+SKETCH = ["s0", "s1", "s2", "s3"]
 
 _rng = np.random.default_rng(99)
 _SCALE = _rng.integers(0, 2**31, BANDS * PER_BAND, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -63,7 +72,7 @@ def shingle_sets(block: Block) -> list[np.ndarray]:
 
 
 def signature(text: Column | str) -> Column:
-    """Struct of ``n_shingles``, two sums that identify the set, and one value per band."""
+    """Struct of ``n_shingles``, two sums that identify the set, one value per band, and the sketch."""
 
     def compute(block: Block) -> list:
         sets = shingle_sets(block)
@@ -71,6 +80,7 @@ def signature(text: Column | str) -> Column:
         full = np.flatnonzero(sizes)
         one, two = np.zeros(len(sets), np.uint64), np.zeros(len(sets), np.uint64)
         bands = np.zeros((len(sets), BANDS), np.uint64)
+        sketch, bit = np.zeros((len(SKETCH), len(sets)), np.uint64), 0
         if len(full):
             members = np.concatenate(sets)
             at = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
@@ -82,29 +92,44 @@ def signature(text: Column | str) -> Column:
                 for k in range(band * PER_BAND, (band + 1) * PER_BAND):
                     permuted = short * _SCALE[k] + _SHIFT[k]
                     for extreme in (np.minimum, np.maximum):
-                        value = mix(value * MULTIPLIERS[41] + extreme.reduceat(permuted, at))
+                        found = extreme.reduceat(permuted, at)
+                        value = mix(value * MULTIPLIERS[41] + found)
+                        sketch[bit // 64, full] |= (found >> np.uint32(5) & np.uint32(3)).astype(np.uint64) << np.uint64(bit % 64)
+                        bit += 2
                 bands[full, band] = value
         flat = pa.array(bands.ravel().view(np.int64))
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), flat)
-        return [sizes, one.view(np.int64), two.view(np.int64), lists]
+        return [sizes, one.view(np.int64), two.view(np.int64), lists, *sketch.view(np.int64)]
 
-    return text_function(compute, "n_shingles long, one long, two long, bands array<long>")(text)
+    fields = "n_shingles long, one long, two long, bands array<long>, " + ", ".join(f"{name} long" for name in SKETCH)
+    return text_function(compute, fields)(text)
 
 
 def _linked(similarity: int):
     """Whether two texts have similar enough sets."""
 
     def apply(left: pa.Array, right: pa.Array) -> pa.Array:
-        sets = [[s for block in text_blocks(side, 1 << 20) for s in shingle_sets(block)] for side in (left, right)]
         out = []
-        for a, b in zip(*sets):
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            out.append(shared > 0 and 100 * shared >= similarity * (len(a) + len(b) - shared))
+        for lo in range(0, len(left), 64):  # bounds the sets held at once
+            sets = [[s for b in text_blocks(side.slice(lo, 64), 1 << 20) for s in shingle_sets(b)] for side in (left, right)]
+            for a, b in zip(*sets):
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                out.append(shared > 0 and 100 * shared >= similarity * (len(a) + len(b) - shared))
         return pa.array(out, pa.bool_())
 
     return F.arrow_udf(apply, "boolean").asNondeterministic()
 
 
+def _may_link(similarity: int) -> Column:
+    """Whether sizes and sketches leave it possible that ``p`` and ``q`` are similar enough."""
+    sizes = F.col("p.n_shingles"), F.col("q.n_shingles")
+    bits = 64 * len(SKETCH)
+    apart = 1 - similarity / 100  # share of signature values that differ, half of whose bits then differ
+    most = bits / 2 * apart + 6.5 * (bits / 2 * (1.5 * apart - apart**2)) ** 0.5
+    differ = sum((F.bit_count(F.col(f"p.{s}").bitwiseXOR(F.col(f"q.{s}"))) for s in SKETCH), F.lit(0))
+    return (F.least(*sizes) * 100 >= F.greatest(*sizes) * similarity) & (differ <= most)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the least id of the document's group."""
     texts = docs.select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
@@ -113,9 +138,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     classes = stored(full.groupBy("one", "two").agg(F.min("id").alias("id")), "classes")
 
     spread = full.join(classes, ["id", "one", "two"], "left_semi").dropDuplicates(["id"])
-    spread = spread.select("id", "n_shingles", F.explode("bands").alias("band"))
-    centres = spread.groupBy("band").agg(F.min("id").alias("centre"), F.count("*").alias("n")).where("n > 1")
-    members = stored(spread.join(centres, "band"), "candidates")
+    spread = spread.select("id", F.explode("bands").alias("band"))
+    shared = spread.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(spread.join(shared, "band"), "band-members")
+    popular = members.groupBy("id").agg(F.sum("n").alias("popularity"))
+    profiles = full.join(popular, "id").dropDuplicates(["id"]).select("id", "popularity", "n_shingles", *SKETCH)
+    profiles = stored(profiles, "profiles")
+    members = members.join(profiles.select("id", "popularity"), "id")
+    centres = members.groupBy("band").agg(F.max_by("id", "popularity").alias("centre"))
+    members = stored(members.join(centres, "band"), "candidates")
     candidates = stored(texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidate-texts")
 
     def confirmed(pairs: DataFrame) -> DataFrame:
@@ -125,12 +156,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         )
         return both.where(_linked(similarity)("text_a", "text_b")).select("a", "b")
 
-    def alike_in_size(n: str, m: str) -> Column:
-        return F.least(n, m) * 100 >= F.greatest(n, m) * similarity
-
-    sizes = members.select(F.col("id").alias("centre"), F.col("n_shingles").alias("m")).distinct()
-    first = members.where("id <> centre").select("centre", "id", "n_shingles").distinct()
-    first = first.join(sizes, "centre").where(alike_in_size("n_shingles", "m"))
+    possible = _may_link(similarity)
+    first = members.where("id <> centre").select("centre", "id").distinct()
+    first = first.join(profiles.alias("p"), "id").join(
+        profiles.withColumnRenamed("id", "centre").alias("q"), "centre").where(possible).select("centre", "id")
     links = stored(confirmed(first.select(F.col("centre").alias("a"), F.col("id").alias("b"))), "links")
     groups = components(links)
 
@@ -139,15 +168,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
         placed = members.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
         placed = placed.withColumn("component", F.coalesce("component", "id"))
         apart = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-        order = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+        order = F.row_number().over(Window.partitionBy("band").orderBy(F.col("id") != F.col("centre"), F.desc("popularity"), "id"))
         ranked = placed.join(apart, "band", "left_semi").withColumn("place", order).where(F.col("place") > done)
-        ranked = stored(ranked.select("band", "id", "n_shingles", "component", "place"), "apart")
+        ranked = stored(ranked.select("band", "id", "component", "place").join(profiles, "id"), "apart")
         if ranked.isEmpty():
             break
-        meets = ranked.where(F.col("place") <= done + width).select(
-            "band", F.col("id").alias("a"), F.col("n_shingles").alias("m"), F.col("component").alias("own"), F.col("place").alias("at"))
-        pairs = ranked.join(meets, "band").where((F.col("place") > F.col("at")) & (F.col("component") != F.col("own")))
-        pairs = pairs.where(alike_in_size("n_shingles", "m")).select("a", F.col("id").alias("b"))
+        near = ranked.where(F.col("place") <= done + width)
+        untried = (F.col("q.place") > F.col("p.place")) & (F.col("p.component") != F.col("q.component"))
+        pairs = near.alias("p").join(ranked.alias("q"), (F.col("p.band") == F.col("q.band")) & untried & possible)
+        pairs = pairs.select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
         more = stored(confirmed(pairs), "links")
         if not more.isEmpty():
             groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
