@@ -38,6 +38,8 @@ _POSSESSIVE_NUMBER = r"[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0
 NUMBERS_PATTERN_JVM = (
     r"^\s*+" + _POSSESSIVE_NUMBER + r"\s*+(?:,\s*+" + _POSSESSIVE_NUMBER + r"\s*+)*+$"
 )
+_POSSESSIVE_LOOSE = r"\s*+(?:" + _POSSESSIVE_NUMBER + "|" + NONFINITE_TOKEN + r")\s*+"
+LOOSE_NUMBERS_PATTERN_JVM = "^" + _POSSESSIVE_LOOSE + "(?:," + _POSSESSIVE_LOOSE + ")*+$"
 
 POST_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
@@ -122,7 +124,7 @@ def property_reason(c: Column | str, width: int, tokens: Column | None = None) -
                 F.size(arr) < F.lit(width), F.lit("too_short")
             ),
         )
-        .when(c.rlike(LOOSE_NUMBERS_PATTERN), F.lit("not_finite"))
+        .when(c.rlike(LOOSE_NUMBERS_PATTERN_JVM), F.lit("not_finite"))
         .otherwise(F.lit("bad_token"))
     )
 

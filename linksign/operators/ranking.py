@@ -115,13 +115,13 @@ def exact_auc(
         g = ["_all"]
     cum = cumulative_below(class_counts(df, g, score, label), g, score)
     out = cum.groupBy(*g).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") * 2 + F.col("neg")).cast("double")).alias("_num"),
+        F.sum(F.col("pos") * (F.col("neg_below") * 2.0 + F.col("neg"))).alias("_num"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
     out = out.select(
         *g,
-        F.try_divide(F.col("_num"), F.col("_p") * F.col("_n") * F.lit(2.0)).alias(alias),
+        F.try_divide(F.col("_num"), F.lit(2.0) * F.col("_p") * F.col("_n")).alias(alias),
     )
     return out if group_cols else out.drop("_all")
 
@@ -174,10 +174,10 @@ def binned_auc(
     lower = Window.partitionBy(*g).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
     cum = counts.select(*g, "pos", "neg", F.coalesce(F.sum("neg").over(lower), F.lit(0)).alias("nb"))
     out = cum.groupBy(*g).agg(
-        F.sum(F.col("pos") * (F.col("nb") * 2 + F.col("neg")).cast("double")).alias("_num"),
+        F.sum(F.col("pos") * (F.col("nb") * 2.0 + F.col("neg"))).alias("_num"),
         F.sum("pos").alias("_p"),
         F.sum("neg").alias("_n"),
     )
     return out.where((F.col("_p") > 0) & (F.col("_n") > 0)).select(
-        *g, (F.col("_num") / (F.col("_p") * F.col("_n") * F.lit(2.0))).alias(alias)
+        *g, (F.col("_num") / (F.lit(2.0) * F.col("_p") * F.col("_n"))).alias(alias)
     )

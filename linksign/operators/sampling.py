@@ -1,10 +1,10 @@
 """Seeded sampling, train/test splitting and fold assignment.
 
-Draws are uniform numbers from ``rand(seed)`` taken directly on the scanned
-rows, before any shuffle.  A file scan yields the same rows in the same order
-every time, so a partition recomputed after an executor loss draws the same
-numbers and a row never changes side.  Every copy of a repeated row draws
-independently.
+Draws are uniform numbers hashed from a seed and the row's place in its file,
+so neither file splits, nor cluster size, nor a recomputed partition changes
+them.  Every copy of a repeated row has its own place and draws independently.
+Tables without a ``row_position`` column fall back to ``rand(seed)``, which
+is reproducible only while the same rows arrive in the same partitions.
 """
 
 from __future__ import annotations
@@ -18,14 +18,20 @@ FOLD_SEED = 2019
 TRAIN_SHARE = 0.7
 
 
-def draw(seed: int) -> Column:
-    """A uniform number in [0, 1) per row, reproducible for the same scan."""
-    return F.rand(seed)
+POSITION = "row_position"
+
+
+def draw(seed: int, position: str | None = None) -> Column:
+    """A uniform number in [0, 1) per row, from its position if it has one."""
+    if position is None:
+        return F.rand(seed)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), position), 11) / F.lit(float(1 << 53))
 
 
 def with_draws(df: DataFrame, **seeds: int) -> DataFrame:
     """Add one uniform draw column per keyword, e.g. ``u_split=2018``."""
-    return df.select("*", *[draw(s).alias(name) for name, s in seeds.items()])
+    position = POSITION if POSITION in df.columns else None
+    return df.select("*", *[draw(s, position).alias(name) for name, s in seeds.items()])
 
 
 def bernoulli(df: DataFrame, fraction: float, seed: int = SAMPLE_SEED, u: str | None = None) -> DataFrame:

@@ -23,12 +23,12 @@ def sample_links(
     spark: SparkSession, tables_dir: str, fraction: float = 1.0, seed: int = SAMPLE_SEED
 ) -> DataFrame:
     """Raw link rows, each kept independently with probability ``fraction``."""
-    raw = with_draws(read_link_tables(spark, tables_dir), _u=seed)
+    raw = with_draws(read_link_tables(spark, tables_dir, positions=True), _u=seed)
     return bernoulli(raw, fraction, u="_u").select("origin", *BODY_COLUMNS)
 
 
 def _examples(spark: SparkSession, tables_dir: str, **seeds: int) -> DataFrame:
-    raw = with_draws(read_link_tables(spark, tables_dir), **seeds)
+    raw = with_draws(read_link_tables(spark, tables_dir, positions=True), **seeds)
     v = check_links(raw, WIDTH).where(F.col("reason").isNull())
     return v.withColumn("features", F.slice("props", 1, WIDTH))
 

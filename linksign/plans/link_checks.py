@@ -18,8 +18,10 @@ from linksign.functions.text import (
     LOOSE_NUMBERS_PATTERN,
     NUMBERS_PATTERN,
     SIGN_PATTERN,
+    binarize_sign,
     token_count,
 )
+from linksign.functions.text import parse_sign as sign_of
 from linksign.operators import features as FE
 from linksign.operators.profile import describe_features, features_long, profile_columns
 from linksign.operators.validation import WIDTH, check_links, typed_links
@@ -47,15 +49,16 @@ def union_link_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_sign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row's sign text as an integer, NULL when it is not a valid integer."""
-    return checked(spark, tables_dir).select(
-        "origin", "post_id", F.col("link_sentiment").alias("sign_text"), "sign"
+    return read_link_tables(spark, tables_dir).select(
+        "origin", "post_id", F.col("link_sentiment").alias("sign_text"), sign_of("link_sentiment").alias("sign")
     )
 
 
 def binarize_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row's 0/1 class label: -1 gives 0, any other valid integer gives 1."""
-    return checked(spark, tables_dir).select(
-        "origin", "post_id", F.col("link_sentiment").alias("sign_text"), "label"
+    label = binarize_sign(sign_of("link_sentiment"))
+    return read_link_tables(spark, tables_dir).select(
+        "origin", "post_id", F.col("link_sentiment").alias("sign_text"), label.alias("label")
     )
 
 

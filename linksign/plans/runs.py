@@ -60,7 +60,12 @@ def save_run(
     """
     name = settings.run_name()
     model_path, preds_path = f"{out_dir}/models/{name}", f"{out_dir}/preds/{name}"
-    ex = link_examples(spark, tables_dir, split_seed=settings.split_seed)
+    if not overwrite:
+        for path in (model_path, preds_path):
+            sinks.require_absent(spark, path)
+    ex = link_examples(
+        spark, tables_dir, split_seed=settings.split_seed, train_share=settings.train_share, fraction=settings.fraction
+    )
     try:
         h = holdout(ex, settings)
         test = ex.where(F.col("split") == "test")

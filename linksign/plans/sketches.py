@@ -66,7 +66,7 @@ def approx_sign_share_sampled(
     One pass counts every source's rows (to find the large ones) and, for the
     rows the sample keeps, its negative links.
     """
-    s = signed_links(with_draws(read_link_tables(spark, tables_dir), _u=seed))
+    s = signed_links(with_draws(read_link_tables(spark, tables_dir, positions=True), _u=seed))
     kept = F.col("_u") < F.lit(sample_share)
     g = s.groupBy(F.col("src").alias("source_community")).agg(
         F.count(F.lit(1)).alias("_m"),

@@ -1,8 +1,8 @@
 """Training jobs: hold-out reports, fold validation, sweeps and stored runs.
 
 Every job parses both link files once, draws its random numbers on the scanned
-rows (see :mod:`linksign.operators.sampling`), spreads a small scan over the
-cores, and persists the parsed examples as vectors, so fits and scoring never
+rows (see :mod:`linksign.operators.sampling`), deals them into a given number of
+partitions, and persists the parsed examples as vectors, so fits and scoring never
 re-parse the property text.  Model fitting is MLlib; evaluation is grouped
 DataFrame aggregation, one job for all models of a sweep.
 """
@@ -33,7 +33,6 @@ from linksign.operators.sampling import (
 )
 from linksign.operators.validation import WIDTH, check_links
 from linksign.plans.settings import sweep_status
-from linksign.session import right_size, spread
 from linksign.sources.links import read_link_tables, read_table
 
 DEFAULT = ML.RunSettings()
@@ -65,16 +64,27 @@ def link_examples(
     folds: int = FOLDS,
     train_share: float = 0.7,
     persist: bool = True,
+    fraction: float = 1.0,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Valid links as model input: origin, post_id, label, u_sample, split, fold, vector.
 
     ``u_sample`` (for row sampling), ``split`` and ``fold`` come from
-    independent draws taken at the scan.  Persisted unless ``persist=False``.
+    independent draws per row; ``fraction`` keeps that share of the rows.
+    Persisted unless ``persist=False``.
+
+    Rows are dealt into ``partitions`` partitions by their position and sorted
+    there, so that fits which draw random numbers per partition do not depend
+    on the cluster.  The default is the session's
+    ``spark.sql.shuffle.partitions``.
     """
-    raw = read_link_tables(spark, tables_dir)
+    raw = read_link_tables(spark, tables_dir, positions=True)
     if origins is not None:
         raw = raw.where(F.col("origin").isin(*origins))
-    raw = spread(with_draws(raw, u_sample=SAMPLE_SEED, u_split=split_seed, u_fold=fold_seed))
+    raw = with_draws(raw, u_sample=SAMPLE_SEED, u_split=split_seed, u_fold=fold_seed)
+    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    raw = bernoulli(raw, fraction, u="u_sample").repartition(partitions, "row_position")
+    raw = raw.sortWithinPartitions("row_position")
     v = check_links(raw, WIDTH).where(F.col("reason").isNull())
     ex = v.select(
         "origin", "post_id", "label", "u_sample",
@@ -85,7 +95,7 @@ def link_examples(
     ex = ML.vectorize(ex).drop("features")
     if not persist:
         return ex
-    return right_size(ex.persist(StorageLevel.MEMORY_AND_DISK))[0]
+    return ex.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 @dataclass
@@ -140,7 +150,7 @@ def report_row(h: Holdout) -> tuple:
 
 def sign_report(spark: SparkSession, tables_dir: str, s: ML.RunSettings = DEFAULT) -> DataFrame:
     """Hold-out report of one run: 70/30 split, training-only scaling, one row of metrics."""
-    ex = link_examples(spark, tables_dir, split_seed=s.split_seed, train_share=s.train_share)
+    ex = link_examples(spark, tables_dir, split_seed=s.split_seed, train_share=s.train_share, fraction=s.fraction)
     try:
         row = report_row(holdout(ex, s))
     finally:
@@ -215,7 +225,7 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     Scaling and class weights are refitted inside each fold.  Ties go to the
     smaller penalty, then the smaller L1 share.
     """
-    grid = [DEFAULT.with_(reg=r, l1_ratio=a, max_iter=100) for r in GRID_REG for a in GRID_L1]
+    grid = [DEFAULT.with_(reg=r, l1_ratio=a) for r in GRID_REG for a in GRID_L1]
     ex = link_examples(spark, tables_dir)
     try:
         held = _fold_fits(ex, grid, list(range(1, FOLDS + 1)))

@@ -1,10 +1,10 @@
-"""Session-level helpers: the shared folder for job outputs and scan spreading."""
+"""Session-level helpers: the shared folder for job outputs."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -22,39 +22,3 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, job: str) -> str:
     """A new, unused folder below :func:`shared_dir` for one run of ``job``."""
     return f"{shared_dir(spark)}/linksign/{job}/{uuid.uuid4().hex}"
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a DataFrame whose scan has fewer partitions than the cluster has cores.
-
-    Large inputs already arrive in many splits and are returned unchanged, so
-    no shuffle is added at scale; a small input held in one file row group is
-    spread so every core works on it.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-ROWS_PER_PARTITION = 20_000
-
-
-def right_size(persisted: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> tuple[DataFrame, int]:
-    """Materialize a persisted DataFrame and merge partitions that are too small.
-
-    Iterative fitting runs one job per step over every partition, so many
-    tiny partitions cost more in scheduling than they save in parallelism.
-    Partitions are merged without a shuffle (``coalesce``) until each holds
-    about ``rows_per_partition`` rows; large inputs are left as they are.
-    Returns the (persisted) result and its row count.
-    """
-    n = persisted.count()
-    have = persisted.rdd.getNumPartitions()
-    want = max(1, min(have, -(-n // rows_per_partition)))
-    if want >= have:
-        return persisted, n
-    merged = persisted.coalesce(want).persist(persisted.storageLevel)
-    merged.count()
-    persisted.unpersist()
-    return merged, n

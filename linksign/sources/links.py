@@ -58,37 +58,50 @@ def conform_links(
     df: DataFrame,
     renames: Mapping[str, str] | None = None,
     origin: str | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
     """Rename a link table onto the body-file names and check its header.
 
     Raises ``ValueError`` unless, after renaming, the columns are exactly the
     six body-file names.  Columns are matched by name, so a file with its
     columns in another order is read correctly.  With ``origin`` a literal
-    ``origin`` column is put first.
+    ``origin`` column is put first.  Columns named in ``extra`` are kept as they
+    are; all others must be text.
     """
     renames = dict(renames or {})
-    names = [renames.get(c, c) for c in df.columns]
+    links = df.drop(*extra)
+    other = [f"{c} {kind}" for c, kind in links.dtypes if kind != "string"]
+    if other:
+        raise ValueError(f"link table columns must be text, found {other}")
+    names = [renames.get(c, c) for c in links.columns]
     if sorted(names) != sorted(BODY_COLUMNS) or len(set(names)) != len(names):
         raise ValueError(
             f"link table header {df.columns} does not map onto {list(BODY_COLUMNS)}"
         )
-    cols = [F.col(f"`{c}`").cast("string").alias(renames.get(c, c)) for c in df.columns]
-    out = df.select(*cols).select(*BODY_COLUMNS)
+    cols = [F.col(f"`{c}`").alias(renames.get(c, c)) for c in links.columns]
+    out = df.select(*cols, *extra).select(*BODY_COLUMNS, *extra)
     if origin is not None:
-        out = out.select(F.lit(origin).alias("origin"), *BODY_COLUMNS)
+        out = out.select(F.lit(origin).alias("origin"), *BODY_COLUMNS, *extra)
     return out
 
 
-def read_link_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+def read_link_tables(spark: SparkSession, tables_dir: str, positions: bool = False) -> DataFrame:
     """Body and title link tables of a table folder as one table with ``origin``.
 
     ``origin`` is ``'body'`` or ``'title'``; the six text columns keep their
-    values exactly.  The result is a UNION ALL: repeats are kept.
+    values exactly.  The result is a UNION ALL: repeats are kept.  The headers
+    of all part files are merged, so one that deviates fails the check.  With
+    ``positions`` a ``row_position`` column identifies each row by file and place.
     """
-    body = conform_links(read_table(spark, tables_dir, "body_links"), origin="body")
-    title = conform_links(
-        read_table(spark, tables_dir, "title_links"), TITLE_RENAMES, origin="title"
-    )
+    def table(name: str, renames: Mapping[str, str] | None, origin: str) -> DataFrame:
+        df = spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, name))
+        if not positions:
+            return conform_links(df, renames, origin)
+        place = F.xxhash64(F.lit(origin), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+        return conform_links(df.select("*", place.alias("row_position")), renames, origin, ["row_position"])
+
+    body = table("body_links", None, "body")
+    title = table("title_links", TITLE_RENAMES, "title")
     return body.unionByName(title)
 
 

@@ -7,7 +7,7 @@ write fail, so runs with different settings can never overwrite each other.
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
@@ -15,6 +15,13 @@ def write_table(df: DataFrame, path: str, overwrite: bool = False) -> None:
     df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Raise ``FileExistsError`` if something is stored at ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target):
+        raise FileExistsError(path)
+
+
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> None:
     """Save a fitted pipeline (scaler, weights and classifier together)."""
     w = model.write()

@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 from linksign.functions import text as TX
 from linksign.operators import metrics as M
+from linksign.operators import ranking
 from linksign.operators.features import bounds, scale_with
 from linksign.operators.ranking import binned_auc, exact_auc, roc_points
 from linksign.operators.sampling import bernoulli, fold_number, split_label, with_draws
 from linksign.operators.validation import check_links
 from linksign.operators.weights import class_weights, positive_share
-from linksign.sources.links import DUMP_HEADER, read_link_files, read_link_tsv
+from linksign.plans.draws import sample_links
+from linksign.sources.links import DUMP_HEADER, read_link_files, read_link_tables, read_link_tsv
+from tests.conftest import tables
 
 
 def _check(spark, rows, width=3):
@@ -142,6 +145,37 @@ def test_draws_sizes_and_stability(spark):
     assert len(again) == kept
 
 
+def test_draws_do_not_depend_on_file_splits(spark):
+    draws = []
+    for splits in ("1", "8"):
+        spark.conf.set("spark.sql.files.minPartitionNum", splits)
+        draws.append(sorted(map(tuple, sample_links(spark, tables("sf0.001"), 0.3).select("origin", "post_id").collect())))
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert draws[0] == draws[1] and draws[0]
+
+
+def test_long_malformed_property_rows(spark):
+    long = ",".join(["1.5"] * 100_000)
+    df = spark.createDataFrame([(long + ",x",), (long + ",nan",), (long,)], "p string")
+    reasons = [r[0] for r in df.select(TX.property_reason("p", 86)).collect()]
+    assert reasons == ["bad_token", "not_finite", None]
+
+
+def test_score_area_with_billions_of_rows_per_class(spark, monkeypatch):
+    counts = spark.createDataFrame([(0, 0.2, 0, 4_000_000_000), (0, 0.8, 4_000_000_000, 0)], "_all int, score double, pos long, neg long")
+    monkeypatch.setattr(ranking, "class_counts", lambda *args: counts)
+    scored = spark.createDataFrame([(0.2, 0)], "score double, label int")
+    assert ranking.exact_auc(scored).first().auc_score == 1.0
+
+
+def test_deviating_part_file_fails(spark, scratch):
+    body = spark.read.parquet(tables("sf0.001") + "/body_links.parquet")
+    body.write.parquet(scratch + "/body_links.parquet")
+    body.withColumnRenamed("link_sentiment", "sign").write.mode("append").parquet(scratch + "/body_links.parquet")
+    with pytest.raises(ValueError):
+        read_link_tables(spark, scratch)
+
+
 def _write_tsv(path, header, rows):
     with open(path, "w") as f:
         f.write("\t".join(header) + "\n")
