@@ -226,16 +226,22 @@ def cross_validate_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     smaller penalty, then the smaller L1 share.
     """
     grid = [DEFAULT.with_(reg=r, l1_ratio=a) for r in GRID_REG for a in GRID_L1]
+    # Without a penalty the L1 share has no effect, so one fit serves all shares.
+    fitted = [g for g in grid if g.reg or g.l1_ratio == GRID_L1[0]]
     ex = link_examples(spark, tables_dir)
     try:
-        held = _fold_fits(ex, grid, list(range(1, FOLDS + 1)))
+        held = _fold_fits(ex, fitted, list(range(1, FOLDS + 1)))
         per_fold = exact_auc(held, ["candidate", "fold"])
-        means = {
+        found = {
             r.candidate: r.mean_auc
             for r in per_fold.groupBy("candidate").agg(F.avg("auc_score").alias("mean_auc")).collect()
         }
     finally:
         ex.unpersist()
+    means = {
+        i: found.get(next(k for k, f in enumerate(fitted) if f.reg == g.reg and (not g.reg or f.l1_ratio == g.l1_ratio)))
+        for i, g in enumerate(grid)
+    }
     order = sorted(means, key=lambda i: (-(means[i] if means[i] is not None else float("-inf")), grid[i].reg, grid[i].l1_ratio))
     best = order[0]
     rows = [(g.reg, g.l1_ratio, means.get(i), i == best) for i, g in enumerate(grid)]
