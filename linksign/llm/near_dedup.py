@@ -12,12 +12,12 @@ signatures agree on a whole band become candidates.  With 32 bands of four
 values a pair at the threshold is missed with a probability of 5 in a million.
 
 Copies with equal sets collapse into one representative first.  Within a band
-value, every document meets the most popular one, then those in groups still
-apart meet the next 16, the next 256 and so on, until no two documents from
-different groups are left untried.  Popular is what shares bands with the most
-others: in a family of edited copies that is the text they were made from,
-which is closer to each copy than they are to each other.  A large group of
-copies thus costs about one comparison per copy.
+value, every document meets the most popular one; those in groups still apart
+meet the next 16, the next 256 and so on, until no two documents from different
+groups are left untried.  Popular is what shares bands with the most others: in
+a family of edited copies that is the text they were made from, which is closer
+to each copy than they are to each other.  A large group of copies thus costs
+about one comparison per copy.
 
 Texts that only share a common passage also meet in a band.  A sketch of two
 bits per signature value tells most of them apart before their texts are
@@ -25,6 +25,12 @@ fetched: a pair at the threshold differs in 32 of its 256 bits on average, and
 pairs are dropped from 6.5 standard deviations above that, which loses fewer
 than the bands do by orders of magnitude.
 
+Copies that were edited too much to match their original still share bands with
+all of its other copies.  After the first round the documents still apart are
+therefore grouped anew, by their rarest shingles: with shingles ordered from
+rare to common, two sets similar enough must share one among the first few, and
+a copy's own edits come first.  This loses no link.
+
 Rows without a key take no part and stay alone; rows with the same key count as
 one document.
 """
@@ -105,6 +111,41 @@ def signature(text: Column | str) -> Column:
     return text_function(compute, fields)(text)
 
 
+def shingles(text: Column | str) -> Column:
+    """Struct with ``shingles``, the distinct shingle hashes of a text."""
+
+    def compute(block: Block) -> list:
+        sets = shingle_sets(block)
+        ends = np.cumsum([0, *map(len, sets)])
+        members = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(members.view(np.int64)))]
+
+    return text_function(compute, "shingles array<long>")(text)
+
+
+def _rarest_shingles(texts: DataFrame, similarity: int) -> DataFrame:
+    """The ``shingle`` values by which each ``id`` can be found by similar sets.
+
+    Sets with m <= n members that are similar enough share at least
+    2m * s / (1 + s) of them, and at least s * n.  So they agree on one of the
+    first shingles of both, in any common order, where "first" leaves out one
+    less than the shared number.  ``short`` marks the shingles that suffice for
+    the smaller set.
+    """
+    each = texts.select("id", shingles("text").alias("v"))
+    each = stored(each.select("id", F.size("v.shingles").alias("size"), F.explode("v.shingles").alias("shingle")), "shingles")
+    shared = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    common = each.join(shared, "shingle").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("list"))
+    # Shingles of one text alone come first in the order, and match nothing.
+    ranked = common.select("id", "size", (F.col("size") - F.size("list")).alias("own"), F.posexplode("list").alias("at", "v"))
+    place = F.col("own") + F.col("at")
+    needed = F.ceil(F.col("size") * similarity / 100)
+    needed_by_smaller = F.ceil(F.col("size") * (2 * similarity) / (100 + similarity))
+    return ranked.where(place <= F.col("size") - needed).select(
+        "id", F.col("v.shingle").alias("shingle"), (place <= F.col("size") - needed_by_smaller).alias("short")
+    )
+
+
 def _linked(similarity: int):
     """Whether two texts have similar enough sets."""
 
@@ -163,23 +204,32 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     links = stored(confirmed(first.select(F.col("centre").alias("a"), F.col("id").alias("b"))), "links")
     groups = components(links)
 
-    done, width = 1, WIDEN
-    while True:
-        placed = members.where("n > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    def still_apart(placed: DataFrame, by: str) -> DataFrame:
+        """The rows whose value of ``by`` is shared by documents of different groups."""
+        placed = placed.join(groups.withColumnRenamed("node", "id"), "id", "left")
         placed = placed.withColumn("component", F.coalesce("component", "id"))
-        apart = placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
-        order = F.row_number().over(Window.partitionBy("band").orderBy(F.col("id") != F.col("centre"), F.desc("popularity"), "id"))
-        ranked = placed.join(apart, "band", "left_semi").withColumn("place", order).where(F.col("place") > done)
-        ranked = stored(ranked.select("band", "id", "component", "place").join(profiles, "id"), "apart")
-        if ranked.isEmpty():
+        apart = placed.groupBy(by).agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo <> hi")
+        return placed.join(apart.select(by), by, "left_semi")
+
+    undecided = still_apart(members.where("n > 2 and id <> centre").select("band", "id"), "band").select("id").distinct()
+    rare = _rarest_shingles(candidates.join(undecided, "id", "left_semi"), similarity)
+    order = F.row_number().over(Window.partitionBy("shingle").orderBy(F.desc("popularity"), "id"))
+    others = still_apart(rare, "shingle").drop("component").join(profiles, "id").withColumn("place", order)
+
+    smaller = F.col("p.n_shingles") <= F.col("q.n_shingles"), F.col("q.n_shingles") <= F.col("p.n_shingles")
+    findable = (~smaller[0] | F.col("p.short")) & (~smaller[1] | F.col("q.short"))
+    untried = (F.col("q.place") > F.col("p.place")) & (F.col("p.component") != F.col("q.component"))
+    done, width = 0, WIDEN
+    while True:
+        others = stored(still_apart(others.where(F.col("place") > done), "shingle"), "apart")
+        if others.isEmpty():
             break
-        near = ranked.where(F.col("place") <= done + width)
-        untried = (F.col("q.place") > F.col("p.place")) & (F.col("p.component") != F.col("q.component"))
-        pairs = near.alias("p").join(ranked.alias("q"), (F.col("p.band") == F.col("q.band")) & untried & possible)
-        pairs = pairs.select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))
-        more = stored(confirmed(pairs), "links")
+        near = others.where(F.col("place") <= done + width)
+        pairs = near.alias("p").join(others.alias("q"), (F.col("p.shingle") == F.col("q.shingle")) & untried & findable & possible)
+        more = stored(confirmed(pairs.select(F.col("p.id").alias("a"), F.col("q.id").alias("b"))), "links")
         if not more.isEmpty():
             groups = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
+        others = others.drop("component")
         done, width = done + width, width * WIDEN
 
     named = classes.join(groups.withColumnRenamed("node", "id"), "id", "left")
