@@ -32,16 +32,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, the one with the least id."""
+    """One row of each group of near-duplicates, with the least id; rows without an id all stay."""
     copies = near_dedup.near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.where("doc_id is not null").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return left.select(docs.columns).unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occur elsewhere; ``n_chars`` follows the text."""
-    left = repeated_text.without_repeats(docs).select("doc_id", F.col("kept").alias("text"))
-    left = left.where("doc_id is not null").dropDuplicates(["doc_id"]).withColumn("n_chars", F.length("text").cast("long"))
-    return docs.drop("text", "n_chars").join(left, "doc_id").select(docs.columns)
+    """Documents without the passages that occur elsewhere; ``n_chars`` follows the text.
+
+    Rows without an id stay as they are.
+    """
+    named = docs.where("doc_id is not null")
+    left = repeated_text.without_repeats(named).select("doc_id", F.col("kept").alias("text"))
+    left = left.dropDuplicates(["doc_id"]).withColumn("n_chars", F.length("text").cast("long"))
+    cut = named.drop("text", "n_chars").join(left, "doc_id").select(docs.columns)
+    return cut.unionByName(docs.where("doc_id is null"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -213,3 +213,13 @@ def test_pipeline(spark):
             rows = stage(spark, rows, "")
             assert rows.columns == table.columns
             rows.collect()
+
+
+def test_repeated_rows_and_rows_without_a_key_keep_their_text(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(100)) for name in ("once", "twice", "unnamed")]
+    rows = [(1, texts[0], 0), (2, texts[1], 0), (2, texts[1], 0), (None, texts[2], 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    for stage in (corpus_pipeline.keep_one_of_each_group, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "")
+    assert {(r.doc_id, r.text) for r in docs.collect()} == {(1, texts[0]), (2, texts[1]), (None, texts[2])}
+    assert docs.count() == 3
