@@ -1,9 +1,10 @@
 """Licence detection by ordered signature rules, in built-in Spark functions only.
 
-Every licence has a label, a keyword and a pattern for its name; every
-template says how texts refer to a licence and how much that reference is
-worth.  Together they give several hundred rules.  A document is compared with
-a rule only if it mentions a licence at all and holds the rule's keyword.
+Every licence has a label, keywords and a pattern for its name; every template
+says how texts refer to a licence and how much that reference is worth.
+Together they give several hundred rules.  A document is compared with a rule
+only if it holds the cue of some rule's template, which every match contains,
+and one of the rule's keywords: there is one for each way to write the name.
 
 Rules match whole words of the normalised text: A-Z in lower case, words made
 of digits, letters and characters beyond ASCII, everything else a separator.
@@ -18,6 +19,7 @@ itself, so repeated rows get the same answer.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -30,7 +32,7 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Label, keyword, and the licence's name as a pattern over normalised words.
+#: Label, keywords separated by ``|``, and the licence's name as a pattern over normalised words.
 LICENSES = [
     ("mit", "mit", "mit"),
     ("mit-0", "mit", "mit (?:0|no attribution)"),
@@ -47,7 +49,7 @@ LICENSES = [
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("postgresql", "postgresql", "postgresql"),
-    ("python-2", "python", "(?:python software foundation|psf)(?: license)?(?: version)?(?: 2(?: 0)?)?"),
+    ("python-2", "python|psf", "(?:python software foundation|psf)(?: license)?(?: version)?(?: 2(?: 0)?)?"),
     ("php-3", "php", "php(?: license)?(?: version)? 3(?: 0?1)?"),
     ("ofl-1.1", "ofl", "(?:sil )?ofl(?: version)? 1 1"),
     ("cddl-1", "cddl", "cddl(?: version)? 1(?: 0)?"),
@@ -57,30 +59,30 @@ LICENSES = [
     *(
         (f"{short}-{version}", keyword, f"(?:{short}|{name}(?: license)?)(?: version| v)? ?{version.replace('.', ' ')}(?: 0)?")
         for short, keyword, name, versions in [
-            ("gpl", "g", "gnu general public", ["1", "2", "3"]),
-            ("lgpl", "l", "gnu (?:lesser|library) general public", ["2", "2.1", "3"]),
-            ("agpl", "a", "gnu affero general public", ["1", "3"]),
-            ("fdl", "f", "gnu free documentation", ["1.1", "1.2", "1.3"]),
-            ("mpl", "m", "mozilla public", ["1", "1.1", "2"]),
-            ("epl", "e", "eclipse public", ["1", "2"]),
-            ("eupl", "e", "european union public", ["1.1", "1.2"]),
+            ("gpl", "gpl|gnu", "gnu general public", ["1", "2", "3"]),
+            ("lgpl", "lgpl|gnu", "gnu (?:lesser|library) general public", ["2", "2.1", "3"]),
+            ("agpl", "agpl|gnu", "gnu affero general public", ["1", "3"]),
+            ("fdl", "fdl|gnu", "gnu free documentation", ["1.1", "1.2", "1.3"]),
+            ("mpl", "mpl|mozilla", "mozilla public", ["1", "1.1", "2"]),
+            ("epl", "epl|eclipse", "eclipse public", ["1", "2"]),
+            ("eupl", "eupl|european", "european union public", ["1.1", "1.2"]),
         ]
         for version in versions
     ),
     *(
         (label, keyword, f"(?:{short}|{name})")
         for label, keyword, short, name in [
-            ("gpl", "g", "gpl", "gnu general public"),
-            ("lgpl", "l", "lgpl", "gnu (?:lesser|library) general public"),
-            ("agpl", "a", "agpl", "gnu affero general public"),
-            ("mpl", "m", "mpl", "mozilla public"),
-            ("epl", "e", "epl", "eclipse public"),
+            ("gpl", "gpl|gnu", "gpl", "gnu general public"),
+            ("lgpl", "lgpl|gnu", "lgpl", "gnu (?:lesser|library) general public"),
+            ("agpl", "agpl|gnu", "agpl", "gnu affero general public"),
+            ("mpl", "mpl|mozilla", "mpl", "mozilla public"),
+            ("epl", "epl|eclipse", "epl", "eclipse public"),
             ("apache", "apache", "apache", "apache software"),
-            ("bsd", "bsd", "bsd", "berkeley software distribution"),
+            ("bsd", "bsd|berkeley", "bsd", "berkeley software distribution"),
         ]
     ),
     *(
-        (f"cc-{terms}", "c", f"(?:cc|creative commons) {pattern}")
+        (f"cc-{terms}", "cc|creative", f"(?:cc|creative commons) {pattern}")
         for terms, pattern in [
             ("by", "(?:by|attribution)"),
             ("by-sa", "(?:by|attribution) (?:sa|share ?alike)"),
@@ -103,26 +105,36 @@ TEMPLATES = [
 ]
 
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-#: Texts without any of these name no licence.
-MENTION = rf"(?i)licen[cs]e|cc{_GAP}by"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: list[str]  # every match holds one of them
     priority: int
     confidence: float
     pattern: str
+    cue: str  # a pattern that every match contains
+
+
+def _cue(template: str) -> str:
+    """What a template demands whatever the licence: the word ``license``, or else all that precedes the name."""
+    demanded = re.sub(r"\(\?:[^()]*\)\?", "", template)
+    return "license" if re.search(r"\blicense\b", demanded) else demanded.partition(" {}")[0]
 
 
 RULES = [
-    Rule(label, " " + keyword, priority, confidence, " " + template.format(name) + "(?= )")
+    Rule(label, [" " + k for k in keywords.split("|")], priority, confidence, " " + template.format(name) + "(?= )", _cue(template))
     for priority, confidence, template in TEMPLATES
-    for label, keyword, name in LICENSES
+    for label, keywords, name in LICENSES
 ]
 
 
+def _mention(rules: list[Rule]) -> str:
+    """A pattern for raw texts; those without a match hold no phrase and match no rule."""
+    return "(?i)" + "|".join(dict.fromkeys([*(rule.cue for rule in rules), *PHRASES])).replace(" ", _GAP)
+
+
 def _words(c: Column) -> Column:
     """Words in a normalised text, where one space precedes each."""
     return F.length(c) - F.length(F.replace(c, F.lit(" ")))
@@ -169,21 +181,21 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", rule
     ``detections`` holds what is left after suppression; ``labels`` joins
     their labels with those of the phrases, which are never suppressed.
     """
-    table = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in rule._asdict().items())) for rule in rules))
+    table = F.array(*(F.struct(*(F.lit(v).alias(n) for n, v in rule._asdict().items() if n != "cue")) for rule in rules))
     phrase = " (?:" + "|".join(PHRASES) + ")(?= )"
     label_of = F.create_map(*(F.lit(x) for name, label in PHRASES.items() for x in (" " + name, label)))
     own = F.coalesce(F.col(text).cast("string"), F.lit(""))
     normal = F.translate(F.concat(F.lit(" "), F.trim(F.regexp_replace(own, _GAP, " ")), F.lit(" ")), _UPPER, _LOWER)
     words = docs.select(
         F.col(key), _word_count(own).alias("n_words"),
-        F.when(own.rlike(MENTION), normal).alias("words"),
+        F.when(own.rlike(_mention(rules)), normal).alias("words"),
     )
     c = F.col("words")
     found = words.select(
         key, "n_words", "words",
         F.regexp_extract_all(c, F.lit(phrase), F.lit(0)).alias("phrases"), F.split(c, phrase, -1).alias("between"),
         F.when(c.isNotNull(), F.flatten(F.transform(
-            F.filter(table, lambda r: F.contains(c, r["keyword"]) & F.regexp_like(c, r["pattern"])),
+            F.filter(table, lambda r: F.exists(r["keywords"], lambda k: F.contains(c, k)) & F.regexp_like(c, r["pattern"])),
             lambda r: _detections(c, r),
         ))).alias("all"),
     )

@@ -161,6 +161,38 @@ def test_licenses(spark):
         assert got == texts[row.text], row.text
 
 
+def test_licenses_named_without_the_word_license(spark):
+    # invented notices
+    texts = {
+        "Distributed under the GPL v3.": "gpl-3",
+        "Released under BSD 3-Clause": "bsd-3-clause",
+        "Available under the terms of the Berkeley Software Distribution": "bsd",
+        "SPDX-License-Identifier: PSF-2.0": "python-2",
+        "Under the terms of the PSF license": "python-2",
+        "License: PSF": "python-2",
+        "the PSF license": "python-2",
+        "Offered with care": "",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = licenses.scan_licenses(df, key="text").collect()
+    assert {r.text: ",".join(r.labels) for r in found} == texts
+
+
+def ways(pattern):
+    """All strings that a pattern of alternatives and optional parts matches."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)", pattern) or re.search(r"([^()|])(\?)", pattern)
+    if not part:
+        return {pattern}
+    options = part[1].split("|") + [""] * bool(part[2])
+    return {way for o in options for way in ways(pattern[: part.start()] + o + pattern[part.end() :])}
+
+
+def test_every_way_to_write_a_license_holds_a_keyword():
+    for label, keywords, name in licenses.LICENSES:
+        for way in ways(name):
+            assert any(" " + k in " " + way for k in keywords.split("|")), (label, way)
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     docs = spark.read.parquet(tables("sf0.01") + "/documents.parquet")
     found = jobs.language_model_scores(spark, tables("sf0.01")).where("held_out")
