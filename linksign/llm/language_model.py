@@ -1,14 +1,18 @@
 """Text scoring with a hashed maximum-entropy model over class-factored words.
 
-Tokens are words (A-Z in lower case) and one end token per text.  The
-probability of a token has three factors: its class given the tokens before it,
-its member group within the class, and the token within its group.  The first
-two are softmaxes over hashed features: the group of each of the three tokens
-before (the further ones skip what lies between) and the last word itself.
-The third is the token's smoothed share of its group in the training texts.
-Classes come from how a word ends, groups from how it begins, so unseen words
-have both; each group keeps room for one unseen word, and all probabilities
-sum to one.
+Tokens are words (A-Z in lower case) and one end token per text.  A token is
+chosen step by step given the tokens before it: its class, its member group
+within the class, and then, digit by digit of the word's hash, its bucket within
+the group.  Each step is a softmax over hashed features: the group of each of
+the three tokens before (the further ones skip what lies between) and the last
+word itself.  Classes come from how a word ends, groups from how it begins.
+
+The digits grow in number with the words that occur often enough to learn their
+contexts, so that such a word has a bucket nearly to itself.  Each digit starts
+from the smoothed counts of the words behind it, and training adds what the
+context says.  Words that share a bucket are told apart by their smoothed
+counts.  Each bucket keeps room for one unseen word, and all probabilities sum
+to one.
 
 Training makes distributed gradient updates: in every round each task follows
 the gradient over its share of the texts and the weights are averaged.  The
@@ -37,9 +41,13 @@ END_GROUP = GROUPS - 1
 END_WORD = np.uint64(0x1234567)
 BEFORE = GROUPS + 1  # groups that can precede a token: all of them, or the start of the text
 WORDS = 1 << 13
+DIGIT = 4  # bits of a word's hash that one softmax decides
+DIGIT_ROWS = 1 << 16
+OFTEN = 16  # occurrences from which a word counts as one with contexts to learn
 CLASS_ROWS, MEMBER_ROWS = 3 * BEFORE + WORDS, 2 * BEFORE * CLASSES
 
 ROUNDS = 2
+TASK_TOKENS = 1 << 20  # training tasks have about as many tokens at least; each returns a whole set of weights
 BATCH = 16_384
 RATE = 0.1
 CELL_TEXTS = 8_192
@@ -53,11 +61,17 @@ _FOLD[65:91] += 32
 class Weights(NamedTuple):
     classes: np.ndarray  # a row per feature, a column per class
     members: np.ndarray  # a row per feature and class, a column per member
+    digits: np.ndarray  # for each digit, hashed rows of features and what is decided before it
 
     @classmethod
     def of(cls, flat: np.ndarray) -> Weights:
         cut = CLASS_ROWS * CLASSES
-        return cls(flat[:cut].reshape(-1, CLASSES), flat[cut:].reshape(-1, MEMBERS))
+        return cls(
+            flat[:cut].reshape(-1, CLASSES), flat[cut:SIZE].reshape(-1, MEMBERS), flat[SIZE:].reshape(-1, DIGIT_ROWS, 1 << DIGIT)
+        )
+
+    def tables(self) -> list[np.ndarray]:
+        return [self.classes, self.members, *self.digits]
 
 
 SIZE = CLASS_ROWS * CLASSES + MEMBER_ROWS * MEMBERS
@@ -67,7 +81,7 @@ class LanguageModel(NamedTuple):
     counts: DataFrame  # word (hash) and n
     tokens: int
     words: int
-    group_share: np.ndarray  # log10 of each group's smoothed tokens
+    bucket_share: np.ndarray  # smoothed tokens of each bucket
     weights: np.ndarray
 
 
@@ -105,19 +119,57 @@ def _member_rows(rows: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return (rows[:2] * np.uint16(CLASSES) + classes.astype(np.uint16)).astype(np.uint16)
 
 
-def _softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _digit_rows(rows: np.ndarray, decided: np.ndarray) -> np.ndarray:
+    """Hashed rows of the last group and the last word, each together with what is decided already."""
+    mixed = rows[[0, 3]].astype(np.uint32) * np.uint32(2654435761) + decided.astype(np.uint32) * np.uint32(2246822519)
+    mixed ^= mixed >> np.uint32(15)
+    return (mixed * np.uint32(3266489917) >> np.uint32(16)).astype(np.uint16)
+
+
+def _buckets(words: np.ndarray, groups: np.ndarray, digits: int) -> np.ndarray:
+    bits = DIGIT * digits
+    return groups << bits | (words & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
+def _starts(share: np.ndarray) -> list[np.ndarray]:
+    """For each digit, the scores that smoothed counts alone give it: a row per way to get there."""
+    starts = []
+    while len(share) > GROUPS:
+        share = share.reshape(-1, 1 << DIGIT)
+        starts.insert(0, np.log(share).astype(np.float32))
+        share = share.sum(1)
+    return starts
+
+
+def _steps(rows: np.ndarray, buckets: np.ndarray, starts: list[np.ndarray]):
+    """Feature rows, choice and first scores of every softmax that leads to the tokens' buckets."""
+    groups = buckets >> DIGIT * len(starts)
+    classes = groups // MEMBERS
+    yield rows, classes, None
+    yield _member_rows(rows, classes), groups % MEMBERS, None
+    for k, start in enumerate(starts, 1):
+        place = buckets >> DIGIT * (len(starts) - k)
+        decided = place >> DIGIT
+        yield _digit_rows(rows, decided), place & (1 << DIGIT) - 1, start[decided]
+
+
+def _softmax(table: np.ndarray, rows: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
     scores = table[rows[0]]
     for row in rows[1:]:
         scores += table[row]
+    if start is not None:
+        scores += start
     scores -= scores.max(axis=1, keepdims=True)
     np.exp(scores, out=scores)
     scores /= scores.sum(axis=1, keepdims=True)
     return scores
 
 
-def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np.ndarray) -> None:
+def _descend(
+    table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: np.ndarray, start: np.ndarray | None
+) -> None:
     """One gradient step over a batch; rows that several tokens share get the sum of their gradients."""
-    gradient = _softmax(table, rows)
+    gradient = _softmax(table, rows, start)
     gradient[np.arange(len(target)), target] -= 1.0
     for own in rows:
         order = np.argsort(own, kind="stable")
@@ -128,20 +180,20 @@ def _descend(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, target: n
         table[touched] -= RATE * total / np.sqrt(squares[touched] + 1e-6)
 
 
-def _train(docs: DataFrame, text: str, start: np.ndarray) -> np.ndarray:
+def _train(docs: DataFrame, text: str, start: np.ndarray, share: np.ndarray) -> np.ndarray:
     """Weights after one pass over ``docs``, averaged over its tasks."""
 
     def follow(batches):
-        flat, squares, seen = start.copy(), np.zeros(SIZE, np.float32), 0
-        weights, sums = Weights.of(flat), Weights.of(squares)
+        flat, squares, seen = start.copy(), np.zeros(len(start), np.float32), 0
+        tables, sums, starts = Weights.of(flat).tables(), Weights.of(squares).tables(), _starts(share)
         for batch in batches:
             for block in text_blocks(batch.column(0)):
                 words, groups, bounds = tokens_of(block)
-                rows = _features(words, groups, bounds)
+                rows, buckets = _features(words, groups, bounds), _buckets(words, groups, len(starts))
                 for lo in range(0, len(words), BATCH):
-                    own, target = rows[:, lo : lo + BATCH], groups[lo : lo + BATCH]
-                    _descend(weights.classes, sums.classes, own, target // MEMBERS)
-                    _descend(weights.members, sums.members, _member_rows(own, target // MEMBERS), target % MEMBERS)
+                    steps = _steps(rows[:, lo : lo + BATCH], buckets[lo : lo + BATCH], starts)
+                    for table, squared, step in zip(tables, sums, steps):
+                        _descend(table, squared, *step)
                 seen += len(words)
         if seen:
             parts = [p.tobytes() for p in np.array_split(flat, PARTS)]
@@ -192,14 +244,22 @@ def fit_language_model(docs: DataFrame, text: str = "text", rounds: int = ROUNDS
     own = docs.select(F.col(text).cast("string").alias("text"))
     counts = own.mapInArrow(_count_words, "word long, grp long, n long").groupBy("word", "grp").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
-    tokens, words, share = 0, 0, np.full(GROUPS, 0.5)
-    for group, n, kinds in counts.groupBy("grp").agg(F.sum("n"), F.count("*")).collect():
-        tokens, words = tokens + n, words + kinds
-        share[group] += n + 0.5 * kinds
-    weights = np.zeros(SIZE, np.float32)
+    tokens, words, often = counts.agg(
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") >= OFTEN)
+    ).first()
+    digits = 0
+    while GROUPS << DIGIT * digits < often:
+        digits += 1
+    bits = DIGIT * digits
+    bucket = F.shiftleft(F.col("grp"), bits).bitwiseOR(F.col("word").bitwiseAND(F.lit((1 << bits) - 1)))
+    sums = counts.groupBy(bucket.alias("bucket")).agg((F.sum("n") + 0.5 * F.count("*")).alias("share")).toArrow()
+    share = np.full(GROUPS << bits, 0.5)
+    share[sums["bucket"].to_numpy()] += sums["share"].to_numpy()
+    weights = np.zeros(SIZE + digits * (DIGIT_ROWS << DIGIT), np.float32)
+    own = own.coalesce(max(1, tokens // TASK_TOKENS))
     for k in range(rounds):
-        weights = _train(own.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k), "text", weights)
-    return LanguageModel(counts.select("word", "n"), tokens, words, np.log10(share), weights)
+        weights = _train(own.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == k), "text", weights, share)
+    return LanguageModel(counts.select("word", "n"), tokens, words, share, weights)
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,7 +270,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
     cells = F.lit(max(1, -(-docs.count() // CELL_TEXTS)))
     rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     rows = rows.withColumn("cell", F.pmod(F.xxhash64("doc_id", "text"), cells))
-    total, share, flat = np.log10(model.tokens + 0.5 * (model.words + 1)), model.group_share, model.weights
+    total, share, flat = np.log10(model.tokens + 0.5 * (model.words + 1)), model.bucket_share, model.weights
 
     def distinct_words(table: pa.Table) -> pa.Table:
         found = np.unique(np.concatenate([np.unique(tokens_of(b)[0]) for b in text_blocks(table["text"])]))
@@ -220,7 +280,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
     known = asked.join(model.counts, "word").select("cell", "word", "n")
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
-        weights = Weights.of(flat)
+        tables, starts = Weights.of(flat).tables(), _starts(share)
         words = np.append(counts["word"].to_numpy().view(np.uint64), np.uint64(2**64 - 1))
         order = np.argsort(words)
         words, seen = words[order], np.append(counts["n"].to_numpy(), 0)[order]
@@ -229,19 +289,18 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
             own, groups, bounds = tokens_of(block)
             at = np.searchsorted(words, own)
             n = np.where(words[at] == own, seen[at], 0)
-            rows = _features(own, groups, bounds)
-            chance = np.empty(len(own))
+            rows, buckets = _features(own, groups, bounds), _buckets(own, groups, len(starts))
+            chance = np.zeros(len(own))
             for lo in range(0, len(own), BATCH):
-                part, target = rows[:, lo : lo + BATCH], groups[lo : lo + BATCH]
-                here = np.arange(len(target))
-                classes = _softmax(weights.classes, part)[here, target // MEMBERS]
-                members = _softmax(weights.members, _member_rows(part, target // MEMBERS))[here, target % MEMBERS]
-                chance[lo : lo + BATCH] = np.log10(np.maximum(classes, 1e-30)) + np.log10(np.maximum(members, 1e-30))
+                steps = _steps(rows[:, lo : lo + BATCH], buckets[lo : lo + BATCH], starts)
+                for weights, (part, target, start) in zip(tables, steps):
+                    found = _softmax(weights, part, start)[np.arange(len(target)), target]
+                    chance[lo : lo + BATCH] += np.log10(np.maximum(found, 1e-30))
             smoothed = np.log10(n + 0.5)
             first = bounds[:-1]
             base = np.add.reduceat(smoothed, first) - np.diff(bounds) * total
             out.append((np.diff(bounds), np.add.reduceat((n > 0).astype(np.int64), first), base,
-                        np.add.reduceat(smoothed + chance - share[groups], first)))
+                        np.add.reduceat(smoothed + chance - np.log10(share[buckets]), first)))
         columns = [np.concatenate(c) for c in zip(*out)] if out else [np.zeros(0)] * 4
         return pa.table([table["doc_id"], *map(pa.array, columns)], names=["doc_id", "n_tokens", "n_known", "base_score", "score"])
 

@@ -206,6 +206,17 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert np.allclose(language_model._softmax(weights.classes, rows).sum(1), 1, atol=1e-5)
 
 
+def test_context_tells_words_of_one_group_apart(spark):
+    # Both words begin and end alike, so only their hashes differ.
+    others = " ".join(f"w{i}" for i in range(600))
+    docs = spark.range(0, 2_000, 1, 1).select(F.lit("one abxcd two abycd " * 20 + others).alias("text"))
+    model = language_model.fit_language_model(docs)
+    texts = ["one abxcd", "two abycd", "one abycd", "two abxcd"]
+    found = language_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model)
+    score = {texts[r.doc_id]: r.score for r in found.collect()}
+    assert score["one abxcd"] + score["two abycd"] > score["one abycd"] + score["two abxcd"] + 1
+
+
 def test_base_score_by_hand(spark):
     docs = spark.createDataFrame([(1, "A b a"), (2, None)], "doc_id long, text string")
     other = spark.createDataFrame([(3, "a c"), (4, "")], "doc_id long, text string")
