@@ -6,10 +6,10 @@ about ``CELL_TEXTS`` documents by a hash, and each cell is packed by itself:
 pieces go where they fit most tightly, longest first, and then a local search
 empties bins.  It takes the emptiest bin and moves documents out of it, or
 exchanges one or two of them for one or two shorter ones, whichever shifts the
-most tokens.  Every step increases the sum of squared fills, so the search
-ends.  A cell stops at the smallest number of bins that its tokens allow, or
-after ``PATIENCE`` bins in a row that could not be emptied; pairs are tried
-among the first ``PAIRED`` documents of a bin.  Cells waste at most a part of a sequence each.
+most tokens.  Bins are looked up by their room and by the lengths that they can
+give back, so every bin and every pair is considered however many there are.
+Every step increases the sum of squared fills, so the search ends: at the
+smallest number of bins that the tokens allow, or when no exchange is left.
 
 Null and empty texts are documents with the end token alone.  Repeated rows
 are packed once each.
@@ -18,7 +18,6 @@ are packed once each.
 from __future__ import annotations
 
 import zlib
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +30,6 @@ from linksign.llm.bpe import codec, encoded_texts
 SEQUENCE = 1024
 END_TOKEN = 2
 CELL_TEXTS = 16_384
-PATIENCE = 64
-PAIRED = 24
 
 
 def token_pieces(text: Column | str, vocabulary: str, size: int = SEQUENCE, end: int = END_TOKEN) -> Column:
@@ -78,54 +75,112 @@ def _best_fit(lengths: np.ndarray, size: int) -> list[list[int]]:
     return bins
 
 
-def _drain(source: int, bins: list[list[int]], open_bins: list[int], room: np.ndarray, lengths: np.ndarray) -> bool:
-    """Shift tokens out of one bin while that adds to the sum of squared fills; whether anything moved."""
-    others = np.array([k for k in open_bins if k != source and bins[k]], np.int64)
-    moved = False
-    while bins[source] and len(others):
-        items = np.array([i for k in others for i in bins[k]])
-        owner = np.repeat(others, [len(bins[k]) for k in others])
-        pairs = [(i, j, k) for k in others for i, j in combinations(bins[k][:PAIRED], 2)] if len(others) <= PAIRED else []
-        two = np.array(pairs, np.int64).reshape(-1, 3)
-        # what a bin could give back: nothing, one document, or two
-        back = np.concatenate((np.zeros(len(others), np.int64), lengths[items], lengths[two[:, 0]] + lengths[two[:, 1]]))
-        target = np.concatenate((others, owner, two[:, 2]))
-        given = [*((i,) for i in bins[source]), *combinations(bins[source][:PAIRED], 2)]
-        need = np.array([lengths[list(g)].sum() for g in given])
-        gain = need[:, None] - back
-        fits = (gain > 0) & (gain <= room[target]) & (gain > room[target] - room[source])
-        best = int(np.argmax(np.where(fits, gain, 0)))
-        g, t = divmod(best, len(target))
-        if not fits[g, t]:
-            return moved
-        n, m, k = len(others), len(items), int(target[t])
-        taken = () if t < n else (int(items[t - n]),) if t < n + m else tuple(map(int, two[t - n - m, :2]))
-        bins[source] = [i for i in bins[source] if i not in given[g]] + list(taken)
-        bins[k] = [i for i in bins[k] if i not in taken] + list(given[g])
-        room[k] -= gain[g, t]
-        room[source] += gain[g, t]
-        moved = True
-    return moved
+def _totals(items: list[int], lengths: list[int]) -> int:
+    """A bit for each total length of none, one or two of the items."""
+    one = two = 0
+    for i in items:
+        two |= one << lengths[i]
+        one |= 1 << lengths[i]
+    return 1 | one | two
+
+
+def _with_total(items: list[int], total: int, lengths: list[int]) -> list[int]:
+    """None, one or two of the items, of that total length."""
+    seen = {0: None}
+    for i in items if total else []:
+        if total - lengths[i] in seen:
+            other = seen[total - lengths[i]]
+            return [i] if other is None else [other, i]
+        seen.setdefault(lengths[i], i)
+    return []
+
+
+class _OpenBins:
+    """Bins with room left, by their room and by the totals that they can give back."""
+
+    def __init__(self) -> None:
+        self.bins: dict[int, dict[int, set[int]]] = {}
+        self.any: dict[int, int] = {}  # per room, the totals of all its bins together
+
+    def add(self, k: int, room: int, totals: int) -> None:
+        if room:
+            self.bins.setdefault(room, {}).setdefault(totals, set()).add(k)
+            self.any[room] = self.any.get(room, 0) | totals
+
+    def remove(self, k: int, room: int, totals: int) -> None:
+        alike = self.bins[room]
+        alike[totals].remove(k)
+        if not alike[totals]:
+            del alike[totals]
+            self.any[room] = 0
+            for other in alike:
+                self.any[room] |= other
+        if not alike:
+            del self.bins[room], self.any[room]
+
+    def best_exchange(self, given: list[int], source_room: int) -> tuple[int, int, int, int] | None:
+        """The exchange that shifts most: total given, total taken back, the other bin's room and its totals."""
+        gain, best = 0, None
+        for room in sorted(self.any, reverse=True):
+            if room <= gain:
+                break
+            totals, least = self.any[room], max(gain, room - source_room)
+            for total in given:
+                skip = max(0, total - room)
+                if possible := totals >> skip:
+                    back = skip + (possible & -possible).bit_length() - 1
+                    if total - back > least:
+                        gain = least = total - back
+                        best = total, back, room
+                        if gain == room:
+                            break
+        if best:
+            return *best, next(t for t in self.bins[best[2]] if t >> best[1] & 1)
+        return None
 
 
 def pack(lengths: np.ndarray, size: int = SEQUENCE) -> list[list[int]]:
     """Item numbers of each bin; no bin's lengths sum to more than ``size``."""
-    bins = _best_fit(lengths, size)
-    least = -(-int(lengths.sum()) // size)
-    room = np.array([size - int(lengths[b].sum()) for b in bins], np.int64)
-    used, fruitless, tried = len(bins), 0, set()
-    while used > least and fruitless < PATIENCE:
-        open_bins = [k for k in np.flatnonzero(room).tolist() if bins[k]]
-        sources = [k for k in open_bins if k not in tried]
-        if not sources:
-            break
-        source = max(sources, key=lambda k: room[k])
-        fruitless += 1
-        if _drain(source, bins, open_bins, room, lengths):
-            tried.clear()  # the other bins have changed
-        tried.add(source)
-        if not bins[source]:
-            used, fruitless = used - 1, 0
+    bins, least = _best_fit(lengths, size), -(-int(lengths.sum()) // size)
+    used = len(bins)
+    if used == least:
+        return bins
+    lengths = lengths.tolist()
+    rooms = [size - sum(lengths[i] for i in b) for b in bins]
+    totals = [_totals(b, lengths) for b in bins]
+    others = _OpenBins()
+    for k in range(len(bins)):
+        others.add(k, rooms[k], totals[k])
+    moved = True
+    while moved:
+        moved, fruitless = False, set()  # bins with the same room and totals fail alike
+        for source in sorted(range(len(bins)), key=lambda k: -rooms[k]):
+            if not bins[source] or not rooms[source] or (rooms[source], totals[source]) in fruitless:
+                continue
+            others.remove(source, rooms[source], totals[source])
+            while bins[source]:
+                given = [n for n in range(1, totals[source].bit_length()) if totals[source] >> n & 1]
+                found = others.best_exchange(given, rooms[source])
+                if not found:
+                    fruitless.add((rooms[source], totals[source]))
+                    break
+                total, back, room, alike = found
+                k = next(iter(others.bins[room][alike]))
+                others.remove(k, room, alike)
+                there, here = _with_total(bins[source], total, lengths), _with_total(bins[k], back, lengths)
+                bins[source] = [i for i in bins[source] if i not in there] + here
+                bins[k] = [i for i in bins[k] if i not in here] + there
+                rooms[source], rooms[k] = rooms[source] + total - back, room - total + back
+                totals[source], totals[k] = _totals(bins[source], lengths), _totals(bins[k], lengths)
+                others.add(k, rooms[k], totals[k])
+                moved = True
+                fruitless.clear()
+            if bins[source]:
+                others.add(source, rooms[source], totals[source])
+            else:
+                used -= 1
+                if used == least:
+                    return [b for b in bins if b]
     return [b for b in bins if b]
 
 

@@ -142,6 +142,13 @@ def test_local_search_needs_no_more_bins_and_sometimes_fewer():
     assert fewer
 
 
+def test_a_full_cell_of_mid_length_documents_is_packed_tightly():
+    lengths = np.random.default_rng(3).integers(200, 601, packing.CELL_TEXTS)
+    bins = packing.pack(lengths)
+    assert sorted(i for b in bins for i in b) == list(range(len(lengths))) and max(lengths[b].sum() for b in bins) <= 1024
+    assert len(bins) <= 1.003 * lengths.sum() / 1024
+
+
 def test_licenses(spark):
     # invented notices
     texts = {
