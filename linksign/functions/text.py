@@ -141,3 +141,14 @@ def parse_post_time(c: Column | str) -> Column:
     """
     normal = F.regexp_replace(_col(c), r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
     return F.try_to_timestamp(normal, F.lit(POST_TIME_FORMAT))
+
+
+def post_time_as_written(c: Column | str) -> Column:
+    """Post time text as a timestamp without time zone; NULL when NULL or unreadable.
+
+    Unlike :func:`parse_post_time` the result does not depend on the session's
+    time zone, so hours that a zone skips in spring are kept.
+    """
+    c = _col(c)
+    written = c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    return F.when(written, c.try_cast("timestamp_ntz"))

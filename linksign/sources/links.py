@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,10 @@ DUMP_RENAMES: Mapping[str, str] = dict(zip(DUMP_HEADER, BODY_COLUMNS)) | {
 }
 
 
+# What a scan returns for a column that one of several part files does not have.
+_ABSENT = "<no such column in this part file>"
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of ``<name>.parquet`` tables."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -54,6 +58,35 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def read_uniform_parquet(spark: SparkSession, path: str, positions: str | None = None) -> DataFrame:
+    """Read Parquet part files that must all have the same columns.
+
+    Spark fills a text column that a part file lacks with NULLs.  Here the first
+    such row stops the job with an error that names the file and the column, so
+    a truncated file cannot pass for one with empty fields.  The check costs no
+    pass of its own: the schema tells Spark which text to return for an absent
+    column, and the scan looks for it in the columns that the job reads.
+
+    ``positions`` names a column to add that identifies each row by file and place.
+    """
+    merged = spark.read.option("mergeSchema", True).parquet(path).schema
+    marked = T.StructType([
+        T.StructField(f.name, f.dataType, True, f.metadata | {"EXISTS_DEFAULT": f"'{_ABSENT}'"})
+        if f.dataType == T.StringType() else f
+        for f in merged
+    ])
+
+    def checked(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        message = F.concat(F.lit("part file "), F.col("_metadata.file_path"), F.lit(f" has no column {name}"))
+        return F.when(c == _ABSENT, F.raise_error(message).cast("string")).otherwise(c).alias(name)
+
+    columns = [checked(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in merged]
+    if positions:
+        columns.append(F.xxhash64(F.col("_metadata.file_name"), F.col("_metadata.row_index")).alias(positions))
+    return spark.read.schema(marked).parquet(path).select(*columns)
+
+
 def conform_links(
     df: DataFrame,
     renames: Mapping[str, str] | None = None,
@@ -89,16 +122,17 @@ def read_link_tables(spark: SparkSession, tables_dir: str, positions: bool = Fal
     """Body and title link tables of a table folder as one table with ``origin``.
 
     ``origin`` is ``'body'`` or ``'title'``; the six text columns keep their
-    values exactly.  The result is a UNION ALL: repeats are kept.  The headers
-    of all part files are merged, so one that deviates fails the check.  With
+    values exactly.  The result is a UNION ALL: repeats are kept.  Part files that
+    have a column too many or lack one fail (see :func:`read_uniform_parquet`).  With
     ``positions`` a ``row_position`` column identifies each row by file and place.
     """
+    extra = ["row_position"] if positions else []
+
     def table(name: str, renames: Mapping[str, str] | None, origin: str) -> DataFrame:
-        df = spark.read.option("mergeSchema", True).parquet(table_path(tables_dir, name))
-        if not positions:
-            return conform_links(df, renames, origin)
-        place = F.xxhash64(F.lit(origin), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
-        return conform_links(df.select("*", place.alias("row_position")), renames, origin, ["row_position"])
+        df = read_uniform_parquet(spark, table_path(tables_dir, name), *extra)
+        if positions:  # both tables may have part files of the same name
+            df = df.withColumn("row_position", F.xxhash64(F.lit(origin), "row_position"))
+        return conform_links(df, renames, origin, extra)
 
     body = table("body_links", None, "body")
     title = table("title_links", TITLE_RENAMES, "title")
