@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import asdict, dataclass, replace
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler
@@ -21,6 +21,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linksign.operators.sampling import POSITION
 from linksign.operators.weights import positive_share
 
 RAW = "raw_features"
@@ -130,11 +131,15 @@ def classifier(s: RunSettings):
 
 
 def pipeline(s: RunSettings) -> Pipeline:
-    """Scaler, class weights and classifier as one estimator."""
+    """Class weights, scaler and classifier as one estimator.
+
+    The weights come first: they are what fails, with a clear error, when the
+    rows lack a class or there are none.
+    """
     return Pipeline(
         stages=[
-            MinMaxScaler(inputCol=RAW, outputCol=SCALED),
             ClassWeigher(labelCol="label", weightCol=WEIGHT),
+            MinMaxScaler(inputCol=RAW, outputCol=SCALED),
             classifier(s),
         ]
     )
@@ -146,8 +151,22 @@ def vectorize(df: DataFrame, features: str = "features") -> DataFrame:
 
 
 def fit(s: RunSettings, train: DataFrame) -> PipelineModel:
-    """Fit the run's pipeline; ``ValueError`` when the rows lack a class."""
-    return pipeline(s).fit(train)
+    """Fit the run's pipeline; ``ValueError`` when the rows lack a class.
+
+    A forest draws its random numbers per partition.  Rows with a
+    ``row_position`` are therefore dealt and sorted by it, so that the same rows
+    give the same forest however they were read.  A logistic fit needs no order
+    and moves no rows.
+    """
+    if s.model_type != "random_forest" or POSITION not in train.columns:
+        return pipeline(s).fit(train)
+    partitions = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = train.select(POSITION, "label", RAW).repartition(partitions, POSITION).sortWithinPartitions(POSITION)
+    dealt.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return pipeline(s).fit(dealt)
+    finally:
+        dealt.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -163,6 +182,3 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) ->
 def classifier_stage(model: PipelineModel):
     return model.stages[-1]
 
-
-def scaler_stage(model: PipelineModel):
-    return model.stages[0]

@@ -125,7 +125,11 @@ def describe_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Profile of the parsed valid links: text columns, label and p1..p86."""
-    v = _valid(spark, tables_dir)
+    return profile_valid(_valid(spark, tables_dir))
+
+
+def profile_valid(v: DataFrame) -> DataFrame:
+    """Rows, non-null count, mean, deviation and bounds of each column of checked valid links."""
     numeric = [("label", F.col("label"))] + [
         (f"p{i + 1}", F.col("props")[i]) for i in range(WIDTH)
     ]

@@ -1,20 +1,23 @@
 """Training jobs: hold-out reports, fold validation, sweeps and stored runs.
 
-Every job parses both link files once, draws its random numbers on the scanned
-rows (see :mod:`linksign.operators.sampling`), deals them into a given number of
-partitions, and persists the parsed examples as vectors, so fits and scoring never
-re-parse the property text.  Model fitting is MLlib; evaluation is grouped
-DataFrame aggregation, one job for all models of a sweep.
+Every job parses its links once, where they are read, draws its random numbers on
+the scanned rows (see :mod:`linksign.operators.sampling`) and persists the parsed
+examples as vectors, so fits and scoring never re-parse the property text and no
+shuffle carries it.  Model fitting is MLlib; evaluation is grouped DataFrame
+aggregation, one job for all models of a sweep.
 """
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +27,7 @@ from linksign.operators import models as ML
 from linksign.operators.ranking import exact_auc
 from linksign.operators.sampling import (
     FOLD_SEED,
+    POSITION,
     SAMPLE_SEED,
     SPLIT_SEED,
     bernoulli,
@@ -35,6 +39,8 @@ from linksign.operators.validation import WIDTH, check_links
 from linksign.plans.settings import sweep_status
 from linksign.sources.links import read_link_tables, read_table
 
+log = logging.getLogger(__name__)
+
 DEFAULT = ML.RunSettings()
 ITERATION_CAPS = (1, 10, 100, 1000)
 GRID_REG = (0.0, 0.01, 0.05)
@@ -55,47 +61,51 @@ def in_parallel(tasks: Sequence[Callable[[], object]], workers: int = PARALLEL_F
         return list(pool.map(lambda t: t(), tasks))
 
 
-def link_examples(
-    spark: SparkSession,
-    tables_dir: str,
-    origins: Sequence[str] | None = None,
+def parse_examples(
+    links: DataFrame,
     split_seed: int = SPLIT_SEED,
     fold_seed: int = FOLD_SEED,
     folds: int = FOLDS,
     train_share: float = 0.7,
-    persist: bool = True,
     fraction: float = 1.0,
-    partitions: int | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Valid links as model input: origin, post_id, label, u_sample, split, fold, vector.
+    """Every link row as model input: label, ``reason``, u_sample, split, fold, vector.
+
+    Rows that cannot be used have a ``reason`` and no vector.  ``u_sample`` (for
+    row sampling), ``split`` and ``fold`` come from independent draws per row;
+    ``fraction`` keeps that share of the rows.  The columns origin, post_id and
+    row_position stay where ``links`` has them, and so do those named in ``keep``.
+    """
+    drawn = with_draws(links, u_sample=SAMPLE_SEED, u_split=split_seed, u_fold=fold_seed)
+    checked = check_links(bernoulli(drawn, fraction, u="u_sample"), WIDTH)
+    kept = [c for c in ("origin", "post_id", POSITION, *keep) if c in links.columns]
+    vector = F.when(F.col("reason").isNull(), array_to_vector(F.slice("props", 1, WIDTH)))
+    return checked.select(
+        *kept, "label", "reason", "u_sample",
+        split_label("u_split", train_share).alias("split"),
+        fold_number("u_fold", folds).alias("fold"),
+        vector.alias(ML.RAW),
+    )
 
-    ``u_sample`` (for row sampling), ``split`` and ``fold`` come from
-    independent draws per row; ``fraction`` keeps that share of the rows.
-    Persisted unless ``persist=False``.
 
-    Rows are dealt into ``partitions`` partitions by their position and sorted
-    there, so that fits which draw random numbers per partition do not depend
-    on the cluster.  The default is the session's
-    ``spark.sql.shuffle.partitions``.
+def usable(parsed: DataFrame) -> DataFrame:
+    """The valid rows of :func:`parse_examples`."""
+    return parsed.where(F.col("reason").isNull()).drop("reason")
+
+
+def link_examples(
+    spark: SparkSession, tables_dir: str, origins: Sequence[str] | None = None, persist: bool = True, **options
+) -> DataFrame:
+    """Valid links of a table folder as model input, persisted unless ``persist=False``.
+
+    ``options`` are those of :func:`parse_examples`.
     """
     raw = read_link_tables(spark, tables_dir, positions=True)
     if origins is not None:
         raw = raw.where(F.col("origin").isin(*origins))
-    raw = with_draws(raw, u_sample=SAMPLE_SEED, u_split=split_seed, u_fold=fold_seed)
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    raw = bernoulli(raw, fraction, u="u_sample").repartition(partitions, "row_position")
-    raw = raw.sortWithinPartitions("row_position")
-    v = check_links(raw, WIDTH).where(F.col("reason").isNull())
-    ex = v.select(
-        "origin", "post_id", "label", "u_sample",
-        split_label("u_split", train_share).alias("split"),
-        fold_number("u_fold", folds).alias("fold"),
-        F.slice("props", 1, WIDTH).alias("features"),
-    )
-    ex = ML.vectorize(ex).drop("features")
-    if not persist:
-        return ex
-    return ex.persist(StorageLevel.MEMORY_AND_DISK)
+    ex = usable(parse_examples(raw, **options))
+    return ex.persist(StorageLevel.MEMORY_AND_DISK) if persist else ex
 
 
 @dataclass
@@ -112,7 +122,8 @@ def holdout(examples: DataFrame, s: ML.RunSettings) -> Holdout:
     """Fit ``s`` on the ``train`` rows and score every row."""
     train = examples.where(F.col("split") == "train")
     model = ML.fit(s, train)
-    scored = ML.score(model, examples, keep=["origin", "post_id", "label", "split", "fold"])
+    kept = [c for c in ("origin", "post_id", "label", "split", "fold") if c in examples.columns]
+    scored = ML.score(model, examples, keep=kept)
     return Holdout(s, examples, model, scored)
 
 
@@ -148,14 +159,48 @@ def report_row(h: Holdout) -> tuple:
     )
 
 
-def sign_report(spark: SparkSession, tables_dir: str, s: ML.RunSettings = DEFAULT) -> DataFrame:
-    """Hold-out report of one run: 70/30 split, training-only scaling, one row of metrics."""
-    ex = link_examples(spark, tables_dir, split_seed=s.split_seed, train_share=s.train_share, fraction=s.fraction)
+@dataclass
+class HoldoutReport:
+    """What a hold-out run found, as small tables."""
+
+    metrics: DataFrame  # one row
+    outcomes: DataFrame  # rows and predictions per split and label, always four rows
+    invalid_rows: dict[str, int]  # rows left out, by reason
+    predictions: DataFrame  # a few scored test rows
+
+
+def holdout_report(links: DataFrame, s: ML.RunSettings = DEFAULT, shown: int = 25) -> HoldoutReport:
+    """Fit on about 70% of the valid rows of ``links`` and report on training and test rows.
+
+    ``links`` has the columns of a body-link file, from whatever source.  Rows are
+    parsed once; the invalid ones stay in the persisted table only to be counted.
+    Raises ``ValueError`` when the training rows lack a class.
+    """
+    spark = links.sparkSession
+    parsed = parse_examples(links, split_seed=s.split_seed, train_share=s.train_share, fraction=s.fraction)
+    parsed.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        row = report_row(holdout(ex, s))
+        invalid = {r.reason: r["count"] for r in parsed.where("reason is not null").groupBy("reason").count().collect()}
+        log.info("left out %d invalid rows: %s", sum(invalid.values()), invalid)
+        h = holdout(usable(parsed), s)
+        found = {(r.split, r.label): r for r in M.crosstab(h.scored, ["split"]).collect()}
+        cells = [(split, label, found.get((split, label))) for split in ("train", "test") for label in (0, 1)]
+        outcomes = [(s_, y, r.pred_0 + r.pred_1 if r else 0, r.pred_0 if r else 0, r.pred_1 if r else 0) for s_, y, r in cells]
+        test = h.scored.where("split = 'test'").select("post_id", "label", "score", "prediction")
+        predictions = test.orderBy("post_id", "score").limit(shown).collect()
+        return HoldoutReport(
+            spark.createDataFrame([report_row(h)], REPORT_SCHEMA),
+            spark.createDataFrame(outcomes, "split string, label int, n_rows bigint, pred_0 bigint, pred_1 bigint"),
+            invalid,
+            spark.createDataFrame(predictions, test.schema),
+        )
     finally:
-        ex.unpersist()
-    return spark.createDataFrame([row], REPORT_SCHEMA)
+        parsed.unpersist()
+
+
+def sign_report(spark: SparkSession, tables_dir: str, s: ML.RunSettings = DEFAULT) -> DataFrame:
+    """Hold-out report of one run over both link tables: one row of metrics."""
+    return holdout_report(read_link_tables(spark, tables_dir, positions=True), s).metrics
 
 
 def sign_report_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,13 +420,12 @@ def settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         def run(row):
             s = settings_from_row(row)
             sub = bernoulli(ex, s.fraction, u="u_sample")
-            counts = sub.groupBy("split").count().collect()
-            try:
-                model = ML.fit(s, sub.where(F.col("split") == "train"))
-            except ValueError:
-                # A small sample can leave the training rows with one class:
+            counts = sub.groupBy("split", "label").count().collect()
+            if len({c.label for c in counts if c.split == "train"}) < 2:
+                # A small sample can leave the training rows with one class or none:
                 # the run keeps its row counts and gets no model metrics.
                 return row, counts, None, None
+            model = ML.fit(s, sub.where(F.col("split") == "train"))
             it = None
             if s.model_type == "logistic_regression":
                 it = int(ML.classifier_stage(model).summary.totalIterations)
@@ -406,11 +450,12 @@ def settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
             out.append((row.config_id, row.status, row.model_type) + (None,) * 7)
             continue
         counts, it = sizes[row.config_id]
-        n = {c.split: c["count"] for c in counts}
+        n = Counter()
+        for c in counts:
+            n[c.split] += c["count"]
         m = metrics.get(row.config_id)
         out.append((
-            row.config_id, "ok", row.model_type, n.get("train", 0) + n.get("test", 0),
-            n.get("train", 0), n.get("test", 0), it,
+            row.config_id, "ok", row.model_type, n["train"] + n["test"], n["train"], n["test"], it,
             m.accuracy if m else None, m.auc_hard if m else None, m.auc_score if m else None,
         ))
     return spark.createDataFrame(out, SWEEP_SCHEMA)

@@ -4,6 +4,7 @@ from linksign.sources.links import (
     BODY_COLUMNS,
     TITLE_RENAMES,
     conform_links,
+    read_dump_folder,
     read_link_files,
     read_link_tables,
     read_link_tsv,
@@ -15,6 +16,7 @@ __all__ = [
     "BODY_COLUMNS",
     "TITLE_RENAMES",
     "conform_links",
+    "read_dump_folder",
     "read_link_files",
     "read_link_tables",
     "read_link_tsv",

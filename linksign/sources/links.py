@@ -9,6 +9,9 @@ use the names in :data:`BODY_COLUMNS`; title-link files call the last two
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,3 +191,31 @@ def read_link_files(
     if out is None:
         raise ValueError("no link files given")
     return out
+
+
+def read_dump_folder(spark: SparkSession, folder: str, null_value: str | None = None) -> DataFrame:
+    """Read one folder of tab-separated link files whose headers may differ.
+
+    Files of body and of title links name two columns differently and may order
+    them in their own way.  Every file's first line is read on its own; files with
+    the same header are then scanned together and all are combined by name.  A
+    header that does not map onto the six link columns raises ``ValueError`` with
+    the file's name.  Empty files are skipped.
+    """
+    files = [unquote(f) for f in spark.read.text(folder).inputFiles()]
+
+    def header(file: str) -> tuple[str, ...]:
+        return tuple(spark.read.option("sep", "\t").option("header", True).csv(file).columns)
+
+    alike: dict[tuple[str, ...], list[str]] = {}
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        for file, names in zip(files, pool.map(header, files)):
+            if names and sorted(DUMP_RENAMES.get(n, n) for n in names) != sorted(BODY_COLUMNS):
+                raise ValueError(f"header {list(names)} of {file} does not map onto {list(BODY_COLUMNS)}")
+            if names:
+                alike.setdefault(names, []).append(file)
+    if not alike:
+        raise ValueError(f"no link files in {folder}")
+    return reduce(DataFrame.unionByName, [
+        read_link_tsv(spark, same, names, null_value=null_value) for names, same in alike.items()
+    ])
