@@ -139,7 +139,8 @@ def near_words(words: DataFrame) -> DataFrame:
     # One row per pair of blocks: within one length and group pattern, each two chunks meet once.
     left = left.join(sizes, groups).select("*", F.explode(F.sequence(F.coalesce("own", F.lit(0)), F.col("chunks") - 1)).alias("chunk"))
     pairs = left.join(blocks, [*groups, "chunk"]).select(
-        "left_words.word", "left_words.n", F.col("words.word"), F.col("words.n"), F.coalesce(F.col("own") == F.col("chunk"), F.lit(False)).alias("same")
+        F.col("left_words.word").alias("left"), F.col("left_words.n").alias("left_n"),
+        F.col("words.word").alias("right"), F.col("words.n").alias("right_n"), F.coalesce(F.col("own") == F.col("chunk"), F.lit(False)).alias("same")
     )
     return pairs.mapInArrow(_compare, "word string, near string, near_n long")
 
