@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linksign.functions.text import name_key
 from linksign.operators import metrics as M
 from linksign.operators.ranking import binned_auc, exact_auc, roc_points
 from linksign.sources.links import read_table
@@ -165,6 +166,34 @@ def filter_by_outcome(
     return df.where(cond)
 
 
+def errors_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Wrong predictions of each stored run by the source community of the post.
+
+    Posts can have several links, so each is resolved to one source first (the
+    first in code-point order); no prediction is counted twice.  Posts that the
+    body-link table lacks count under a null source.
+    """
+    posts = read_table(spark, tables_dir, "body_links").groupBy("post_id").agg(
+        F.min(name_key("source_community")).alias("source_community")
+    )
+    # Runs repeat posts: equal outcomes of a post are added up before the join.
+    outcomes = M.outcome_counts(_scores(spark, tables_dir), [*RUN, "post_id"])
+    found = outcomes.join(posts, "post_id", "left").groupBy(*RUN, "source_community").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum(F.col("fp") + F.col("tn")).alias("n_negative"),
+        F.sum("fp").alias("false_positives"), F.sum("fn").alias("false_negatives"),
+    )
+    errors = F.col("false_positives") + F.col("false_negatives")
+    return found.withColumn("error_share", errors / F.col("n_rows"))
+
+
+ERRORS_BY_SOURCE_SQL = r"""
+WITH posts AS (SELECT post_id, min(lower(regexp_replace(source_community, '^\s+|\s+$', '', 'g'))) AS source_community
+               FROM body_links GROUP BY post_id)
+SELECT config_id, source_community, count(*) AS n_rows, count(*) FILTER (WHERE label = 0) AS n_negative,
+       count(*) FILTER (WHERE label = 0 AND prediction = 1) AS false_positives,
+       count(*) FILTER (WHERE label = 1 AND prediction = 0) AS false_negatives,
+       count(*) FILTER (WHERE label <> prediction) / CAST(count(*) AS DOUBLE) AS error_share
+FROM saved_scores LEFT JOIN posts USING (post_id) GROUP BY ALL"""
 _COUNTS_CTE = """
 WITH c AS (
   SELECT config_id,

@@ -21,6 +21,7 @@ CASES = [
     (S.run_name_collisions, S.RUN_NAME_COLLISIONS_SQL),
     (S.preview_predictions, S.PREVIEW_PREDICTIONS_SQL),
     (S.filter_by_outcome, S.FILTER_BY_OUTCOME_SQL),
+    (S.errors_by_source, S.ERRORS_BY_SOURCE_SQL),
 ]
 
 
