@@ -14,6 +14,7 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -70,10 +71,10 @@ def parse_examples(
     fraction: float = 1.0,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Every link row as model input: label, ``reason``, u_sample, split, fold, vector.
+    """Every link row as model input: label, ``reason``, u_sample, u_fold, split, fold, vector.
 
     Rows that cannot be used have a ``reason`` and no vector.  ``u_sample`` (for
-    row sampling), ``split`` and ``fold`` come from independent draws per row;
+    row sampling), ``split`` and ``fold`` (from ``u_fold``) come from independent draws per row;
     ``fraction`` keeps that share of the rows.  The columns origin, post_id and
     row_position stay where ``links`` has them, and so do those named in ``keep``.
     """
@@ -82,7 +83,7 @@ def parse_examples(
     kept = [c for c in ("origin", "post_id", POSITION, *keep) if c in links.columns]
     vector = F.when(F.col("reason").isNull(), array_to_vector(F.slice("props", 1, WIDTH)))
     return checked.select(
-        *kept, "label", "reason", "u_sample",
+        *kept, "label", "reason", "u_sample", "u_fold",
         split_label("u_split", train_share).alias("split"),
         fold_number("u_fold", folds).alias("fold"),
         vector.alias(ML.RAW),
@@ -459,3 +460,59 @@ def settings_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
             m.accuracy if m else None, m.auc_hard if m else None, m.auc_score if m else None,
         ))
     return spark.createDataFrame(out, SWEEP_SCHEMA)
+
+
+def crossval_by_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored parameter set that asks for validation, with its own model and number of folds.
+
+    Folds 1 and up: fitted on the other folds of the training rows, tested on the
+    fold.  Fold 0: fitted on all training rows, tested on the test rows.  Scaling
+    and class weights come from the fitting rows.  Figures are null where those lack
+    a class.  Settings that cannot run are left out.
+    """
+    stored_sets = read_table(spark, tables_dir, "run_settings").where("cross_val").where(sweep_status() == "ok")
+    sets = {r.config_id: settings_from_row(r) for r in stored_sets.orderBy("config_id").collect()}
+    ex = link_examples(spark, tables_dir)
+    try:
+        def rows_of(s: ML.RunSettings) -> DataFrame:
+            """The sampled rows with the part they are tested in."""
+            part = F.when(F.col("split") == "train", fold_number("u_fold", s.folds)).otherwise(0)
+            return bernoulli(ex, s.fraction, u="u_sample").withColumn("fold", part)
+
+        sizes = {c: {(r.fold, r.label): r["count"] for r in rows_of(s).groupBy("fold", "label").count().collect()} for c, s in sets.items()}
+
+        def fitting_rows(config: int, fold: int) -> Counter:
+            """Rows per label that the model of a fold is fitted on."""
+            n = Counter()
+            for (part, label), count in sizes[config].items():
+                if part not in (0, fold):
+                    n[label] += count
+            return n
+
+        def run(config: int, fold: int):
+            def scored() -> DataFrame:
+                s, rows = sets[config], rows_of(sets[config])
+                model = ML.fit(s, rows.where((F.col("fold") != 0) & (F.col("fold") != fold)))
+                out = ML.score(model, rows.where(F.col("fold") == fold), keep=["fold", "label"])
+                return out.withColumn("config_id", F.lit(config).cast("bigint"))
+            return scored
+
+        parts = [(c, f) for c, s in sets.items() for f in range(s.folds + 1)]
+        scored = in_parallel([run(c, f) for c, f in parts if len(fitting_rows(c, f)) == 2])
+        found = {}
+        if scored:
+            every = reduce(DataFrame.unionByName, scored)
+            found = {(r.config_id, r.fold): r for r in M.evaluate(every, ["config_id", "fold"]).collect()}
+    finally:
+        ex.unpersist()
+    out = []
+    for c, f in parts:
+        tested = sum(n for (part, _), n in sizes[c].items() if part == f)
+        r = found.get((c, f))
+        out.append((
+            c, sets[c].model_type, f, sum(fitting_rows(c, f).values()), tested,
+            r.accuracy if r else None, r.auc_score if r else None,
+        ))
+    return spark.createDataFrame(
+        out, "config_id bigint, model_type string, fold int, fit_rows bigint, eval_rows bigint, accuracy double, auc_score double"
+    )

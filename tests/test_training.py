@@ -136,3 +136,18 @@ def test_ingest_accounts_for_every_row(spark, scratch):
 def test_unknown_model_raises():
     with pytest.raises(ValueError):
         ML.classifier(TR.DEFAULT.with_(model_type="Random_Forest "))
+
+
+def test_crossval_by_settings(spark):
+    rows = TR.crossval_by_settings(spark, D).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.config_id, {})[r.fold] = r
+    asked = spark.read.parquet(os.path.join(D, "run_settings.parquet")).where("cross_val and folds >= 2 and reg_param is not null")
+    folds = {r.config_id: r.folds for r in asked.where("model_type in ('logistic_regression', 'random_forest')").collect()}
+    assert {c: len(f) - 1 for c, f in by.items()} == folds and folds
+    for parts in by.values():
+        train = parts[0].fit_rows
+        assert sum(r.eval_rows for f, r in parts.items() if f) == train
+        assert all(r.fit_rows + r.eval_rows == train for f, r in parts.items() if f)
+    assert all(r.auc_score >= 0.70 for r in rows if r.fit_rows >= 2000)
