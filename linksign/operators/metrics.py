@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linksign.operators.ranking import exact_auc
+from linksign.operators.ranking import auc_of_counts
+from linksign.session import stored
 
 
 def outcome_counts(
@@ -22,15 +23,20 @@ def outcome_counts(
     prediction: str = "prediction",
 ) -> DataFrame:
     """``n_rows``, ``correct``, ``tp``, ``fp``, ``tn``, ``fn`` per group."""
+    return df.groupBy(*group_cols).agg(*[c.alias(n) for n, c in outcome_aggregates(label, prediction).items()])
+
+
+def outcome_aggregates(label: str = "label", prediction: str = "prediction") -> dict[str, Column]:
+    """The aggregates of :func:`outcome_counts` by name."""
     y, p = F.col(label), F.col(prediction)
-    return df.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(p == y).alias("correct"),
-        F.count_if((y == 1) & (p == 1.0)).alias("tp"),
-        F.count_if((y == 0) & (p == 1.0)).alias("fp"),
-        F.count_if((y == 0) & (p == 0.0)).alias("tn"),
-        F.count_if((y == 1) & (p == 0.0)).alias("fn"),
-    )
+    return {
+        "n_rows": F.count(F.lit(1)),
+        "correct": F.count_if(p == y),
+        "tp": F.count_if((y == 1) & (p == 1.0)),
+        "fp": F.count_if((y == 0) & (p == 1.0)),
+        "tn": F.count_if((y == 0) & (p == 0.0)),
+        "fn": F.count_if((y == 1) & (p == 0.0)),
+    }
 
 
 def precision() -> Column:
@@ -74,12 +80,22 @@ def evaluate(
     prediction: str = "prediction",
     score: str = "score",
 ) -> DataFrame:
-    """Counts, rates and exact score AUC per group, one row each."""
-    rates = with_rates(outcome_counts(df, group_cols, label, prediction))
-    auc = exact_auc(df, group_cols, score, label)
-    if not group_cols:
-        return rates.crossJoin(F.broadcast(auc))
-    return rates.join(auc, on=list(group_cols), how="left")
+    """Counts, rates and exact score AUC per group, one row each.
+
+    The rows are read once and counted by score; all figures come from the counts.
+    """
+    g = list(group_cols) or ["_all"]
+    rows = df if group_cols else df.withColumn("_all", F.lit(0))
+    by_score = outcome_aggregates(label, prediction) | {
+        "pos": F.count_if(F.col(label) == 1), "neg": F.count_if(F.col(label) == 0)
+    }
+    counts = rows.groupBy(*g, score).agg(*[c.alias(n) for n, c in by_score.items()])
+    counts = stored(counts, "score-counts")
+    rates = with_rates(counts.groupBy(*g).agg(*[F.sum(n).alias(n) for n in outcome_aggregates(label, prediction)]))
+    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"a.{c}")) for c in g]
+    auc = auc_of_counts(counts, g, score)
+    out = rates.alias("r").join(auc.alias("a"), same, "left").select("r.*", "auc_score")
+    return out if group_cols else out.drop("_all")
 
 
 def threshold_counts(

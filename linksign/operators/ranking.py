@@ -20,6 +20,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linksign.session import stored
+
 RANGE_SKETCH_ACCURACY = 10_000
 
 
@@ -98,6 +100,21 @@ def cumulative_below(
     )
 
 
+def auc_of_counts(counts: DataFrame, group_cols: Sequence[str], score: str = "score", alias: str = "auc_score") -> DataFrame:
+    """Exact ROC area per group from ``pos`` and ``neg`` rows per ``(group, score)``.
+
+    ``counts`` is read three times (score ranges, their totals, the sums inside
+    them), so it should be a stored table.
+    """
+    g = list(group_cols)
+    out = cumulative_below(counts, g, score).groupBy(*g).agg(
+        F.sum(F.col("pos") * (F.col("neg_below") * 2.0 + F.col("neg"))).alias("_num"),
+        F.sum("pos").alias("_p"),
+        F.sum("neg").alias("_n"),
+    )
+    return out.select(*g, F.try_divide(F.col("_num"), F.lit(2.0) * F.col("_p") * F.col("_n")).alias(alias))
+
+
 def exact_auc(
     df: DataFrame,
     group_cols: Sequence[str] = (),
@@ -107,22 +124,14 @@ def exact_auc(
 ) -> DataFrame:
     """Exact ROC area per group, ties counting half; NULL when a class is absent.
 
-    AUC = sum over distinct scores of pos * (neg_below + neg / 2) / (P * N).
+    AUC = sum over distinct scores of pos * (neg_below + neg / 2) / (P * N).  The
+    rows are read once; their counts per score are kept in the shared folder.
     """
     g = list(group_cols)
     if not g:
         df = df.withColumn("_all", F.lit(0))
         g = ["_all"]
-    cum = cumulative_below(class_counts(df, g, score, label), g, score)
-    out = cum.groupBy(*g).agg(
-        F.sum(F.col("pos") * (F.col("neg_below") * 2.0 + F.col("neg"))).alias("_num"),
-        F.sum("pos").alias("_p"),
-        F.sum("neg").alias("_n"),
-    )
-    out = out.select(
-        *g,
-        F.try_divide(F.col("_num"), F.lit(2.0) * F.col("_p") * F.col("_n")).alias(alias),
-    )
+    out = auc_of_counts(stored(class_counts(df, g, score, label), "score-counts"), g, score, alias)
     return out if group_cols else out.drop("_all")
 
 
@@ -138,12 +147,9 @@ def roc_points(
     NULL when the group has no row of that label.
     """
     g = list(group_cols)
-    cum = cumulative_below(class_counts(df, g, score, label), g, score)
-    totals = df.groupBy(*g).agg(
-        F.count_if(F.col(label) == 1).alias("_p"),
-        F.count_if(F.col(label) == 0).alias("_n"),
-    )
-    j = cum.join(totals, on=g, how="inner")
+    counts = stored(class_counts(df, g, score, label), "score-counts")
+    totals = counts.groupBy(*g).agg(F.sum("pos").alias("_p"), F.sum("neg").alias("_n"))
+    j = cumulative_below(counts, g, score).join(totals, on=g, how="inner")
     return j.select(
         *g,
         score,

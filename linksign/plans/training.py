@@ -141,11 +141,8 @@ REPORT_SCHEMA = T.StructType(
 
 
 def report_row(h: Holdout) -> tuple:
-    """The one-row hold-out report, computed in two aggregations."""
-    counts = M.with_rates(M.outcome_counts(h.scored, ["split"]))
-    bal = h.scored.groupBy("split").agg(F.avg(F.col("label").cast("double")).alias("balance"))
-    by = {r.split: r for r in counts.join(bal, "split").collect()}
-    auc = exact_auc(h.scored.where(F.col("split") == "test")).first()
+    """The one-row hold-out report; the rows are scored once for all of it."""
+    by = {r.split: r for r in M.evaluate(h.scored, ["split"]).collect()}
     tr, te = by.get("train"), by.get("test")
 
     def g(r, k, default=None):
@@ -153,10 +150,10 @@ def report_row(h: Holdout) -> tuple:
 
     n_tr, n_te = g(tr, "n_rows", 0), g(te, "n_rows", 0)
     return (
-        h.settings.model_type, n_tr + n_te, n_tr, n_te, g(tr, "balance"),
+        h.settings.model_type, n_tr + n_te, n_tr, n_te, (tr.tp + tr.fn) / n_tr if n_tr else None,
         g(te, "tp", 0), g(te, "fp", 0), g(te, "tn", 0), g(te, "fn", 0),
         g(tr, "accuracy"), g(te, "accuracy"), g(te, "precision"), g(te, "recall"),
-        g(te, "fpr"), g(te, "auc_hard"), auc.auc_score if auc else None,
+        g(te, "fpr"), g(te, "auc_hard"), g(te, "auc_score"),
     )
 
 
