@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from linksign.functions.text import name_key
 from linksign.operators import metrics as M
-from linksign.operators.ranking import binned_auc, exact_auc, roc_points
+from linksign.operators.ranking import binned_auc, class_counts, cumulative_below, exact_auc, roc_points
+from linksign.session import stored
 from linksign.sources.links import read_table
 
 RUN = ["config_id"]
@@ -194,6 +195,51 @@ SELECT config_id, source_community, count(*) AS n_rows, count(*) FILTER (WHERE l
        count(*) FILTER (WHERE label = 1 AND prediction = 0) AS false_negatives,
        count(*) FILTER (WHERE label <> prediction) / CAST(count(*) AS DOUBLE) AS error_share
 FROM saved_scores LEFT JOIN posts USING (post_id) GROUP BY ALL"""
+def compare_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every two stored runs, whether the difference of their ROC areas may be chance.
+
+    A row's placement is the share of the other class that it is ranked right
+    against, ties counting half.  The area is the mean placement, and its variance
+    comes from the spread of the placements in each class.  Runs with fewer than two
+    rows of a class are left out.
+    """
+    counts = stored(class_counts(_scores(spark, tables_dir), RUN), "score-counts")
+    totals = counts.groupBy(*RUN).agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).where("p > 1 and n > 1")
+    placed = cumulative_below(counts, RUN).join(totals, RUN).select(
+        *RUN, "pos", "neg", "p", "n",
+        ((F.col("neg_below") + F.col("neg") / 2) / F.col("n")).alias("of_pos"),
+        ((F.col("p") - F.col("pos_below") - F.col("pos") / 2) / F.col("p")).alias("of_neg"),
+    )
+    placed = stored(placed, "placements")
+    areas = placed.groupBy(*RUN).agg((F.sum(F.col("pos") * F.col("of_pos")) / F.max("p")).alias("auc"))
+
+    def variance(rows: str, of: str):
+        spread = F.sum(F.col(rows) * F.pow(F.col(of) - F.col("auc"), F.lit(2)))
+        total = F.max("p" if rows == "pos" else "n")
+        return spread / (total - 1) / total
+
+    runs = placed.join(areas, RUN).groupBy(*RUN, "auc").agg((variance("pos", "of_pos") + variance("neg", "of_neg")).alias("var"))
+    runs = stored(runs, "run-areas")  # one row per run
+    a, b = (runs.select(F.col("config_id").alias(f"config_{x}"), F.col("auc").alias(f"auc_{x}"), F.col("var").alias(f"var_{x}")) for x in "ab")
+    pairs = a.join(b, F.col("config_a") < F.col("config_b")).withColumn("std_error", F.sqrt(F.col("var_a") + F.col("var_b")))
+    z = F.when(F.col("std_error") >= 1e-9, (F.col("auc_a") - F.col("auc_b")) / F.col("std_error"))
+    return pairs.select("config_a", "config_b", "auc_a", "auc_b", "std_error", z.alias("z"))
+
+
+COMPARE_RUNS_SQL = """
+WITH s AS (SELECT config_id, label, score, sum(label) OVER r AS p, sum(1 - label) OVER r AS n,
+                  sum(1 - label) OVER upto - sum(1 - label) OVER same / 2.0 AS neg_lower,
+                  sum(label) OVER r - sum(label) OVER upto + sum(label) OVER same / 2.0 AS pos_higher
+           FROM saved_scores
+           WINDOW r AS (PARTITION BY config_id), same AS (PARTITION BY config_id, score),
+                  upto AS (PARTITION BY config_id ORDER BY score RANGE UNBOUNDED PRECEDING)),
+runs AS (SELECT config_id, avg(neg_lower / n) FILTER (WHERE label = 1) AS auc,
+                var_samp(neg_lower / n) FILTER (WHERE label = 1) / any_value(p)
+                + var_samp(pos_higher / p) FILTER (WHERE label = 0) / any_value(n) AS v
+         FROM s WHERE p > 1 AND n > 1 GROUP BY config_id)
+SELECT a.config_id AS config_a, b.config_id AS config_b, a.auc AS auc_a, b.auc AS auc_b, sqrt(a.v + b.v) AS std_error,
+       CASE WHEN sqrt(a.v + b.v) >= 1e-9 THEN (a.auc - b.auc) / sqrt(a.v + b.v) END AS z
+FROM runs a JOIN runs b ON a.config_id < b.config_id"""
 _COUNTS_CTE = """
 WITH c AS (
   SELECT config_id,

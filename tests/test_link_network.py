@@ -19,7 +19,8 @@ from tests.oracle import assert_matches
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", [
     (N.link_history_features, N.LINK_HISTORY_FEATURES_SQL), (N.signed_triangles, N.SIGNED_TRIANGLES_SQL),
-], ids=["history", "triangles"])
+    (N.retaliation_report, N.RETALIATION_REPORT_SQL),
+], ids=["history", "triangles", "retaliation"])
 def test_matches_sql(spark, scale, job, sql):
     assert_matches(job(spark, tables(scale)), sql, tables(scale))
 
@@ -33,6 +34,16 @@ def test_history_sees_only_earlier_seconds(spark):
     assert [g[2:] for g in got] == [(0, 0), (0, 0), (0, 0), (2, 2), (3, 2), (0, 0)]
 
 
+def test_answers_in_time(spark):
+    rows = [("a", "b", "2020-01-01 00:00:00", True), ("b", "a", "2020-01-31 00:00:00", True), ("b", "a", "2020-01-01 00:00:00", False),
+            ("a", "b", "2020-03-01 00:00:01", False), ("c", "a", "2020-01-02 00:00:00", True)]
+    links = spark.createDataFrame(rows, "src string, dst string, at string, negative boolean")
+    links = links.withColumn("at", F.col("at").cast("timestamp_ntz"))
+    got = [tuple(r) for r in N.answered_links(links).collect()]
+    assert got == [(0, 3, 1, 1, 1, 1), (1, 2, 0, 0, 0, 0)]
+    assert [tuple(r) for r in N.answered_links(links.where("false")).collect()] == [(0, 0, 0, 0, 0, 0), (1, 0, 0, 0, 0, 0)]
+
+
 def solved_ranks(pairs):
     """The exact scores by solving the linear system."""
     names = sorted({x for p in pairs for x in p})

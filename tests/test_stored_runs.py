@@ -22,6 +22,7 @@ CASES = [
     (S.preview_predictions, S.PREVIEW_PREDICTIONS_SQL),
     (S.filter_by_outcome, S.FILTER_BY_OUTCOME_SQL),
     (S.errors_by_source, S.ERRORS_BY_SOURCE_SQL),
+    (S.compare_runs, S.COMPARE_RUNS_SQL),
 ]
 
 

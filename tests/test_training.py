@@ -151,3 +151,18 @@ def test_crossval_by_settings(spark):
         assert sum(r.eval_rows for f, r in parts.items() if f) == train
         assert all(r.fit_rows + r.eval_rows == train for f, r in parts.items() if f)
     assert all(r.auc_score >= 0.70 for r in rows if r.fit_rows >= 2000)
+
+
+def test_explanations_add_up(spark):
+    import math
+
+    from linksign.plans.explanations import explain_negative_links
+
+    rows = explain_negative_links(spark, D).collect()
+    rest = [math.log(r.score / (1 - r.score)) - sum(r.pushes) for r in rows if 0 < r.score]
+    assert max(rest) - min(rest) < 1e-6
+    for r in rows:
+        assert r.score <= 0.5 and len(r.pushes) == 86
+        assert r.reasons == sorted(range(1, 87), key=lambda i: (r.pushes[i - 1], i))[:3]
+    labels = {r.label: r["count"] for r in TR.link_examples(spark, D, persist=False).groupBy("label").count().collect()}
+    assert sum(r.label == 0 for r in rows) >= 0.7 * labels[0] and sum(r.label == 1 for r in rows) <= 0.3 * labels[1]
