@@ -137,6 +137,8 @@ def self_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the same results in DuckDB SQL --------------------------------------
 
 _NAME = "lower(" + _STRIP + ")"
+NAMED_LINKS_SQL = RAW_LINKS_SQL + f"""
+, named AS (SELECT *, {_NAME.format('source_community')} AS src, {_NAME.format('target_community')} AS dst FROM raw)"""
 SIGNED_LINKS_SQL = RAW_LINKS_SQL + f"""
 , signed AS (
   SELECT *, {_NAME.format('source_community')} AS src, {_NAME.format('target_community')} AS dst,
