@@ -1,17 +1,19 @@
 """Licence detection by ordered signature rules, in built-in Spark functions only.
 
-Every licence has a label, keywords and a pattern for its name; every template
-says how texts refer to a licence and how much that reference is worth.
-Together they give several hundred rules.  A document is compared with a rule
-only if it holds the cue of some rule's template, which every match contains,
-and one of the rule's keywords: there is one for each way to write the name.
+There are rules for names and rules for texts.  Every licence has a label, keywords
+and a pattern for its name; every template says how texts refer to a licence and how
+much that reference is worth.  Licence texts, notices and addresses, which often do
+not name the licence, are recognised by sentences of their own.  A document is
+compared with a rule only if it holds the cue of some rule, which every match
+contains, and one of the rule's keywords: there is one for each way to write the name.
 
 Rules match whole words of the normalised text: A-Z in lower case, words made
 of digits, letters and characters beyond ASCII, everything else a separator.
 A detection is dropped when one of higher priority, or a longer one of the
 same priority, covers its words: ``licensed under the gnu general public
 license version 3`` also contains ``gnu general public license``, which alone
-would name no version.
+would name no version.  The detections of a text are gone through once, in the order
+of their places, so a list of many thousand notices takes no longer for each.
 
 Null and empty texts have no words and no labels.  Each row is judged by
 itself, so repeated rows get the same answer.
@@ -57,7 +59,7 @@ LICENSES = [
     ("ms-pl", "microsoft", "microsoft public"),
     ("cc0-1", "cc0", "cc0(?: 1(?: 0)?)?"),
     *(
-        (f"{short}-{version}", keyword, f"(?:{short}|{name}(?: license)?)(?: version| v)? ?{version.replace('.', ' ')}(?: 0)?")
+        (f"{short}-{version}", keyword, f"(?:{short}|{name}(?: license)?)(?: version| ?v)? ?{version.replace('.', ' ')}(?: 0)?")
         for short, keyword, name, versions in [
             ("gpl", "gpl|gnu", "gnu general public", ["1", "2", "3"]),
             ("lgpl", "lgpl|gnu", "gnu (?:lesser|library) general public", ["2", "2.1", "3"]),
@@ -82,7 +84,7 @@ LICENSES = [
         ]
     ),
     *(
-        (f"cc-{terms}", "cc|creative", f"(?:cc|creative commons) {pattern}")
+        (f"cc-{terms}", "cc|creative", f"(?:cc|creative commons) {pattern}(?: [1-4] [05])?")
         for terms, pattern in [
             ("by", "(?:by|attribution)"),
             ("by-sa", "(?:by|attribution) (?:sa|share ?alike)"),
@@ -101,7 +103,60 @@ TEMPLATES = [
              "(?: the)?(?: terms of)?(?: the)? {}(?: international| unported)?(?: public)?(?: license)?"),
     (2, 0.9, "under(?: the)?(?: terms of)? the {} license"),
     (2, 0.8, "license {}"),
-    (1, 0.6, "{} license"),
+    (1, 0.6, "{}(?: international| unported)?(?: public)? license"),
+]
+
+#: Sentences of licence texts, of the notices that go with them, and addresses: label, keyword, pattern.
+_GNU = "(?:under the terms of )?(?:the )?gnu {} license as published by the free software foundation(?: either)? version {}"
+TEXTS = [
+    ("mit", "hereby granted", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("boost-1", "hereby granted", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation"),
+    ("isc", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided that"),
+    ("0bsd", "hereby granted", "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted the software"),
+    ("postgresql", "hereby granted", "permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted"),
+    ("hpnd", "hereby granted", "permission to use copy modify(?: and)? distribute(?: and sell)? this software and its documentation for any purpose(?: and)?(?: without fee)? is hereby granted(?: without fee)? provided that"),
+    ("bsd", "redistribution and use", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("bsd-3-clause", "neither the name", "neither the name of (?:[^ ]+ ){1,16}?may be used to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software must display the following acknowledge?ment"),
+    ("php-3", "redistributions of any form", "redistributions of any form whatsoever must retain the following acknowledge?ment this product includes php"),
+    ("zlib", "without any express or implied warranty", "provided as is without any express or implied warranty in no event will the authors? be held liable for any damages"),
+    ("unlicense", "free and unencumbered", "this is free and unencumbered software released into the public domain"),
+    ("cc0-1", "waived all copyright", "has waived all copyright and related or neighbou?ring rights"),
+    ("python-2", "psf is making", "psf is making python available to licensee on an as is basis"),
+    ("wtfpl", "public license", "do what the fuck you want to public license"),
+    ("ofl-1.1", "open font license", "sil open font license version 1 1"),
+    ("cddl-1", "common development", "common development and distribution license(?: cddl)?(?: version 1 0)?"),
+    ("mpl-1.1", "mozilla", "the contents of this file are subject to the mozilla public license version 1 1"),
+    ("mpl-2", "mozilla", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-1", "eclipse", "made available under the terms of the eclipse public license v(?:ersion)? ?1 0"),
+    ("epl-2", "eclipse", "made available under the terms of the eclipse public license v(?:ersion)? ?2 0"),
+    ("gpl-2", "free software foundation", _GNU.format("general public", "2")),
+    ("gpl-3", "free software foundation", _GNU.format("general public", "3")),
+    ("lgpl-2", "free software foundation", _GNU.format("library general public", "2")),
+    ("lgpl-2.1", "free software foundation", _GNU.format("lesser general public", "2 1")),
+    ("lgpl-3", "free software foundation", _GNU.format("lesser general public", "3")),
+    ("agpl-3", "free software foundation", _GNU.format("affero general public", "3")),
+    ("gpl-2", "june 1991", "gnu general public license version 2 june 1991"),
+    ("gpl-3", "june 2007", "gnu general public license version 3 29 june 2007"),
+    ("lgpl-2.1", "february 1999", "gnu lesser general public license version 2 1 february 1999"),
+    ("lgpl-3", "june 2007", "gnu lesser general public license version 3 29 june 2007"),
+    ("agpl-3", "november 2007", "gnu affero general public license version 3 19 november 2007"),
+    ("apache-2", "apache org", "apache org licenses license 2 0"),
+    ("mit", "opensource org", "opensource org licenses? mit"),
+    ("bsd-2-clause", "opensource org", "opensource org licenses? bsd 2 clause"),
+    ("bsd-3-clause", "opensource org", "opensource org licenses? bsd 3 clause"),
+    ("gpl-2", "gnu org", "gnu org licenses(?: old licenses)? gpl 2 0"),
+    ("gpl-3", "gnu org", "gnu org licenses gpl 3 0"),
+    ("lgpl-3", "gnu org", "gnu org licenses lgpl 3 0"),
+    ("agpl-3", "gnu org", "gnu org licenses agpl 3 0"),
+    ("mpl-2", "mozilla org", "mozilla org mpl 2 0"),
+    ("cc0-1", "creativecommons org", "creativecommons org publicdomain zero 1 0"),
+    ("cc-by", "creativecommons org", "creativecommons org licenses by [1-4] [05]"),
+    ("cc-by-sa", "creativecommons org", "creativecommons org licenses by sa [1-4] [05]"),
+    ("cc-by-nd", "creativecommons org", "creativecommons org licenses by nd [1-4] [05]"),
+    ("cc-by-nc", "creativecommons org", "creativecommons org licenses by nc [1-4] [05]"),
+    ("cc-by-nc-sa", "creativecommons org", "creativecommons org licenses by nc sa [1-4] [05]"),
+    ("cc-by-nc-nd", "creativecommons org", "creativecommons org licenses by nc nd [1-4] [05]"),
 ]
 
 _GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -127,6 +182,9 @@ RULES = [
     Rule(label, [" " + k for k in keywords.split("|")], priority, confidence, " " + template.format(name) + "(?= )", _cue(template))
     for priority, confidence, template in TEMPLATES
     for label, keywords, name in LICENSES
+] + [
+    Rule(label, [" " + keyword], 3, 1.0, f" {pattern}(?= )", "license" if " license" in pattern else keyword)
+    for label, keyword, pattern in TEXTS
 ]
 
 
@@ -168,11 +226,34 @@ def _detections(text: Column, rule: Column) -> Column:
     ))
 
 
-def _covers(a: Column, b: Column) -> Column:
-    """Detection ``a`` suppresses ``b``."""
-    inside = (a["start"] <= b["start"]) & (a["stop"] >= b["stop"])
-    longer = a["stop"] - a["start"] > b["stop"] - b["start"]
-    return inside & ((a["priority"] > b["priority"]) | ((a["priority"] == b["priority"]) & longer))
+def _uncovered(found: Column, kind: str, priorities: int) -> Column:
+    """Detections that none of higher priority, and no longer one of the same priority, covers.
+
+    In the order of first words, longer ones first, whatever covers a detection comes
+    before it.  So it is enough to know, for each priority, how far the detections
+    reached so far and where the first to reach that far began.
+    """
+    ordered = F.array_sort(F.transform(found, lambda d: F.struct(
+        d["start"].alias("start"), (-d["stop"]).alias("end"), (-d["priority"]).alias("rank"), d.alias("own")
+    )))
+    nowhere = F.struct(F.lit(-1).alias("stop"), F.lit(-1).alias("start"))
+
+    def step(acc: Column, item: Column) -> Column:
+        d, reached = item["own"], acc["reached"]
+        same = F.element_at(reached, d["priority"])
+        covered = (
+            F.exists(F.slice(reached, d["priority"] + 1, F.lit(priorities)), lambda other: other["stop"] >= d["stop"])
+            | (same["stop"] > d["stop"])
+            | ((same["stop"] == d["stop"]) & (same["start"] < d["start"]))
+        )
+        own = F.struct(d["stop"].alias("stop"), d["start"].alias("start"))
+        return F.struct(
+            F.transform(reached, lambda r, i: F.when((i + 1 == d["priority"]) & (r["stop"] < d["stop"]), own).otherwise(r)).alias("reached"),
+            F.when(covered, acc["kept"]).otherwise(F.concat(acc["kept"], F.array(d))).alias("kept"),
+        )
+
+    start = F.struct(F.array(*[nowhere] * priorities).alias("reached"), F.array().cast(kind).alias("kept"))
+    return F.aggregate(ordered, start, step, lambda acc: acc["kept"])
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
@@ -199,7 +280,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", rule
             lambda r: _detections(c, r),
         ))).alias("all"),
     )
-    kept = F.filter("all", lambda d: ~F.exists("all", lambda other: _covers(other, d)))
+    kept = _uncovered(F.col("all"), found.schema["all"].dataType.simpleString(), max(rule.priority for rule in rules))
     last = _words(F.element_at("phrases", -1)) + _words(F.element_at("between", -1)) - 1
     has = F.size("phrases") > 0
     base = F.transform("phrases", lambda p: label_of[p])

@@ -185,6 +185,50 @@ def test_licenses_named_without_the_word_license(spark):
     assert {r.text: ",".join(r.labels) for r in found} == texts
 
 
+def test_licenses_known_by_their_texts(spark):
+    # invented notices around sentences that the licences prescribe
+    texts = {
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+        "documentation files (the Software), to deal in it": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:": "bsd",
+        "Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software": "bsd-3-clause",
+        "redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or any later one": "gpl-3",
+        "Licensed under GPLv3": "gpl-3",
+        "Licensed under the LGPLv2.1": "lgpl-2.1",
+        "Creative Commons Attribution-ShareAlike 4.0 License": "cc-by-sa",
+        "see https://creativecommons.org/licenses/by-nc-sa/3.0/": "cc-by-nc-sa",
+        "the board has hereby granted free use of the hall": "",
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = licenses.scan_licenses(df, key="text").collect()
+    assert {r.text: ",".join(r.labels) for r in found} == texts
+
+
+def test_every_license_text_holds_its_keyword():
+    for label, keyword, pattern in licenses.TEXTS:
+        assert all(" " + keyword in " " + way for way in ways(pattern)), (label, keyword)
+
+
+def test_covered_detections_against_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    rows = []
+    for n in (0, 1, 40, 300):
+        starts = draw.integers(0, 60, n)
+        rows.append([(str(i), int(draw.integers(1, 4)), 1.0, int(a), int(a + draw.integers(1, 9))) for i, a in enumerate(starts)])
+    kind = "array<struct<label:string,priority:int,confidence:double,start:int,stop:int>>"
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], f"id int, found {kind}")
+
+    def covers(a, b):
+        return a[3] <= b[3] and a[4] >= b[4] and (a[1] > b[1] or a[1] == b[1] and a[4] - a[3] > b[4] - b[3])
+
+    for row in df.select("id", licenses._uncovered(F.col("found"), kind, 3).alias("kept")).collect():
+        want = [d for d in rows[row.id] if not any(covers(a, d) for a in rows[row.id])]
+        assert sorted(map(tuple, row.kept)) == sorted(want)
+
+
 def ways(pattern):
     """All strings that a pattern of alternatives and optional parts matches."""
     part = re.search(r"\(\?:([^()]*)\)(\??)", pattern) or re.search(r"([^()|])(\?)", pattern)
