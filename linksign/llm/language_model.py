@@ -136,8 +136,9 @@ def _starts(share: np.ndarray) -> list[np.ndarray]:
     starts = []
     while len(share) > GROUPS:
         share = share.reshape(-1, 1 << DIGIT)
-        starts.insert(0, np.log(share).astype(np.float32))
-        share = share.sum(1)
+        total = share.sum(1)
+        starts.insert(0, np.log(share / total[:, None]).astype(np.float32))
+        share = total
     return starts
 
 
@@ -150,19 +151,25 @@ def _steps(rows: np.ndarray, buckets: np.ndarray, starts: list[np.ndarray]):
     for k, start in enumerate(starts, 1):
         place = buckets >> DIGIT * (len(starts) - k)
         decided = place >> DIGIT
-        yield _digit_rows(rows, decided), place & (1 << DIGIT) - 1, start[decided]
+        yield _digit_rows(rows, decided), place & (1 << DIGIT) - 1, start.take(decided, 0)
 
 
-def _softmax(table: np.ndarray, rows: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
-    scores = table[rows[0]]
+def _odds(table: np.ndarray, rows: np.ndarray, start: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """What each choice weighs, and the sum over all choices."""
+    scores = table.take(rows[0], 0)
     for row in rows[1:]:
-        scores += table[row]
+        scores += table.take(row, 0)
     if start is not None:
         scores += start
-    scores -= scores.max(axis=1, keepdims=True)
+    np.clip(scores, -80, 80, out=scores)  # so that neither the exponentials nor their sum leave the range of floats
     np.exp(scores, out=scores)
-    scores /= scores.sum(axis=1, keepdims=True)
-    return scores
+    return scores, np.einsum("ij->i", scores)
+
+
+def _softmax(table: np.ndarray, rows: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
+    odds, total = _odds(table, rows, start)
+    odds /= total[:, None]
+    return odds
 
 
 def _descend(
@@ -175,13 +182,18 @@ def _descend(
         order = np.argsort(own, kind="stable")
         ranked = own[order]
         first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
-        total, touched = np.add.reduceat(gradient[order], first, axis=0), ranked[first]
-        squares[touched] += total * total
-        table[touched] -= RATE * total / np.sqrt(squares[touched] + 1e-6)
+        # As complex numbers, two columns are added at once.
+        pairs = np.add.reduceat(gradient.take(order, 0).view(np.complex64), first, axis=0)
+        total, touched = pairs.view(np.float32), ranked[first].astype(np.intp)
+        squared = squares.take(touched, 0)
+        squared += total * total
+        squares[touched] = squared
+        squared += 1e-6
+        table[touched] = table.take(touched, 0) - RATE * total / np.sqrt(squared)
 
 
 def _train(docs: DataFrame, text: str, start: np.ndarray, share: np.ndarray) -> np.ndarray:
-    """Weights after one pass over ``docs``, averaged over its tasks."""
+    """Weights after one pass over ``docs``, averaged over its tasks, which send them as 16-bit numbers."""
 
     def follow(batches):
         flat, squares, seen = start.copy(), np.zeros(len(start), np.float32), 0
@@ -196,21 +208,21 @@ def _train(docs: DataFrame, text: str, start: np.ndarray, share: np.ndarray) ->
                         _descend(table, squared, *step)
                 seen += len(words)
         if seen:
-            parts = [p.tobytes() for p in np.array_split(flat, PARTS)]
+            parts = [p.astype(np.float16).tobytes() for p in np.array_split(flat, PARTS)]
             salt = int(mix(words[:1])[0] % np.uint64(64))
             yield pa.RecordBatch.from_pydict({"part": list(range(PARTS)), "salt": [salt] * PARTS, "seen": [seen] * PARTS, "w": parts})
 
     def average(table: pa.Table) -> pa.Table:
         seen, total = table["seen"].to_pylist(), 0.0
         for n, w in zip(seen, table["w"]):
-            total = total + np.frombuffer(w.as_buffer(), np.float32) * (n / sum(seen))
-        return pa.table({"part": table["part"][:1], "salt": table["salt"][:1], "seen": [sum(seen)], "w": [total.astype(np.float32).tobytes()]})
+            total = total + np.frombuffer(w.as_buffer(), np.float16).astype(np.float32) * (n / sum(seen))
+        return pa.table({"part": table["part"][:1], "salt": table["salt"][:1], "seen": [sum(seen)], "w": [total.astype(np.float16).tobytes()]})
 
     schema = "part long, salt long, seen long, w binary"
     trained = docs.select(F.col(text).cast("string")).mapInArrow(follow, schema)
     trained = trained.groupBy("part", "salt").applyInArrow(average, schema).groupBy("part").applyInArrow(average, schema)
     parts = sorted(trained.collect(), key=lambda row: row["part"])
-    return np.concatenate([np.frombuffer(row["w"], np.float32) for row in parts]) if parts else start
+    return np.concatenate([np.frombuffer(row["w"], np.float16) for row in parts]).astype(np.float32) if parts else start
 
 
 def _count_words(batches):
@@ -294,7 +306,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text
             for lo in range(0, len(own), BATCH):
                 steps = _steps(rows[:, lo : lo + BATCH], buckets[lo : lo + BATCH], starts)
                 for weights, (part, target, start) in zip(tables, steps):
-                    found = _softmax(weights, part, start)[np.arange(len(target)), target]
+                    odds, all_odds = _odds(weights, part, start)
+                    found = odds[np.arange(len(target)), target] / all_odds
                     chance[lo : lo + BATCH] += np.log10(np.maximum(found, 1e-30))
             smoothed = np.log10(n + 0.5)
             first = bounds[:-1]
