@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from linksign.session import stored
 
+OPEN_PAIRS_A_TASK = 4_000_000
+
 
 def page_rank(links: DataFrame, damping: float = 0.85, error: float = 5e-4) -> DataFrame:
     """``node``, ``score`` and ``in_links`` for every end of ``links`` (columns ``src``, ``dst``).
@@ -74,7 +76,9 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
     fewer ties to the one with more, so even the most linked community has at
     most the square root of twice the number of ties pointing away from it.
     Only two ties that point away from the same community are put together, and
-    a third one must join their far ends: each triangle is found once.
+    a third one must join their far ends: each triangle is found once.  Such open
+    pairs outgrow the ties, so their number sets the number of tasks; they stream past
+    the ties that may close them and are never sorted or held.
     """
     pairs = stored(pairs, "triangles")
     degree = pairs.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("ties"))
@@ -87,16 +91,15 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
         F.least("ra", "rb").alias("low"), F.greatest("ra", "rb").alias("high"), F.col("negative").cast("int").alias("neg")
     ), "triangles")
 
+    out = F.count(F.lit(1)).alias("out")
+    met = arrows.groupBy("low").agg(out).agg(F.sum(F.expr("out * (out - 1) div 2"))).first()[0] or 0
+    tasks = max(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-met // OPEN_PAIRS_A_TASK))
     first, second = arrows.alias("p"), arrows.alias("q")
-    open_pairs = first.join(second, (F.col("p.low") == F.col("q.low")) & (F.col("p.high") < F.col("q.high")))
-    negative = F.col("p.neg") + F.col("q.neg")
-    open_pairs = open_pairs.groupBy(F.col("p.high").alias("low"), F.col("q.high").alias("high")).agg(
-        *[F.count_if(negative == k).alias(f"n{k}") for k in range(3)]
+    open_pairs = first.join(second, (F.col("p.low") == F.col("q.low")) & (F.col("p.high") < F.col("q.high"))).select(
+        F.col("p.high").alias("low"), F.col("q.high").alias("high"), (F.col("p.neg") + F.col("q.neg")).alias("two")
     )
-    closed = open_pairs.join(arrows, ["low", "high"])
-    with_third = [F.when(F.col("neg") == k - j, F.col(f"n{j}")).otherwise(0) for k in range(4) for j in (k - 1, k) if 0 <= j <= 2]
-    # Triangles with k negative ties: k of them in the open pair, or k - 1 and the third tie.
-    sums = [with_third[0], with_third[1] + with_third[2], with_third[3] + with_third[4], with_third[5]]
-    found = closed.agg(F.array(*[F.coalesce(F.sum(s), F.lit(0)) for s in sums]).alias("triangles"))
+    third = arrows.repartition(tasks, "low", "high").hint("shuffle_hash")
+    closed = open_pairs.repartition(tasks, "low", "high").join(third, ["low", "high"])
+    found = closed.agg(F.array(*[F.count_if(F.col("two") + F.col("neg") == k) for k in range(4)]).alias("triangles"))
     total = pairs.agg(F.count(F.lit(1)).alias("ties"), F.count_if("negative").alias("negative_ties"))
     return total.crossJoin(found)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linksign.operators.correlation import feature_correlations
 from linksign.operators.history import with_earlier_totals
+from linksign.operators import network
 from linksign.operators.network import page_rank, ties, triangle_counts
 from linksign.operators.validation import WIDTH, valid_links
 from linksign.plans import link_network as N
@@ -105,6 +106,15 @@ def test_triangles_around_a_hub(spark):
     assert none.triangles == [0] * 4 and none.ties == 0
 
 
+def test_triangle_tasks_grow_with_open_pairs(spark, monkeypatch, capsys):
+    monkeypatch.setattr(network, "OPEN_PAIRS_A_TASK", 10)
+    all_tied = spark.createDataFrame([(f"n{a}", f"n{b}", False) for a, b in itertools.combinations(range(12), 2)], "src string, dst string, negative boolean")
+    found = triangle_counts(ties(all_tied))
+    assert found.first().triangles == [220, 0, 0, 0]
+    found.explain()
+    assert "hashpartitioning(low#" in (plan := capsys.readouterr().out) and ", 22), REPARTITION_BY_NUM" in plan
+
+
 def test_correlations_of_valid_links(spark):
     got = N.feature_correlations(spark, tables("sf0.01")).collect()
     x = np.array([r.f for r in valid_links(read_link_tables(spark, tables("sf0.01"))).select(
