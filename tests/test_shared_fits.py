@@ -25,6 +25,13 @@ def examples(spark):
     ).persist()
 
 
+def counted(monkeypatch, module, name):
+    """The list that gets an entry for every call of a function."""
+    calls, real = [], getattr(module, name)
+    monkeypatch.setattr(module, name, lambda *a, **k: calls.append(1) or real(*a, **k))
+    return calls
+
+
 def test_property_text_is_matched_once(spark):
     links = spark.createDataFrame([("-1", ",".join(["0.5"] * 86))], "link_sentiment string, properties string")
     checked = check_links(links)
@@ -40,3 +47,19 @@ def test_forest_keeps_the_node_of_each_row(examples):
     walked.getStages()[-1].setCacheNodeIds(False)
     trees = [p.fit(examples).stages[-1].toDebugString.split("\n", 1)[1] for p in (kept, walked)]
     assert trees[0] == trees[1]
+
+
+def test_sets_that_differ_in_an_unused_cap_share_a_fit(spark, examples, monkeypatch):
+    caps = {1: 1000, 2: 1_000_000, 3: 1}
+    stored = spark.createDataFrame(
+        [(c, "logistic_regression", 0.0, 0.8, cap, 5, 20, False, 4, 1.0) for c, cap in caps.items()],
+        "config_id bigint, model_type string, reg_param double, elastic_param double, max_iter int, max_depth int, "
+        "num_trees int, cross_val boolean, folds int, fraction double",
+    )
+    monkeypatch.setattr(TR, "read_table", lambda *_: stored)
+    monkeypatch.setattr(TR, "link_examples", lambda *_: examples)
+    fits = counted(monkeypatch, ML, "fit")
+    rows = {r.config_id: r for r in TR.settings_sweep(spark, "").collect()}
+    assert len(fits) == 2
+    assert rows[1][1:] == rows[2][1:] and 1 < rows[1].iterations < 1000
+    assert rows[3].iterations == 1 and rows[3].auc_score is not None
