@@ -49,6 +49,17 @@ def test_forest_keeps_the_node_of_each_row(examples):
     assert trees[0] == trees[1]
 
 
+def test_candidates_of_a_fold_share_weights_and_scaler(examples, monkeypatch):
+    shares = counted(monkeypatch, ML, "positive_share")
+    candidates = [TR.DEFAULT, TR.DEFAULT.with_(reg=0.01)]
+    held = TR._fold_fits(examples, candidates, [1, 2])
+    assert len(shares) == 2
+    for i, s in enumerate(candidates):
+        alone = ML.score(ML.fit(s, examples.where("fold <> 1")), examples.where("fold = 1"), keep=["label"])
+        together = held.where((F.col("candidate") == i) & (F.col("fold") == 1))
+        assert sorted(r.score for r in together.collect()) == pytest.approx(sorted(r.score for r in alone.collect()), abs=1e-6)
+
+
 def test_sets_that_differ_in_an_unused_cap_share_a_fit(spark, examples, monkeypatch):
     caps = {1: 1000, 2: 1_000_000, 3: 1}
     stored = spark.createDataFrame(
